@@ -173,3 +173,155 @@ def refresh_interest(spark: SparkSession, source_dir: str, dest: str | None = No
     dest = dest or fresh_dir(spark, "interest")
     out = update_interest(spark, source_dir, dest)
     return spark.read.parquet(out["interest"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# White space stripped from both ends of a term: space, tab, newline, CR, FF, VT.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_NORM = f"lower(trim(p.term, {_WS}))"
+_KEY = f"replace({_NORM}, ' ', '_')"
+
+_KEYS = ["flu", "fever", "cough", "flu_symptoms", "sore_throat", "food_delivery", "grocery_delivery", "takeout"]
+_KEY_LIST = ", ".join(f"'{k}'" for k in _KEYS)
+_TERM_COLS = ", ".join(_KEYS)
+
+
+def _pivot(value: str) -> str:
+    return ",\n    ".join(f"CAST(max({value}) FILTER (WHERE term = '{k}') AS DOUBLE) AS {k}" for k in _KEYS)
+
+
+PAIRS_SQL = """
+pairs AS (
+  SELECT DISTINCT region, state FROM (SELECT region_id AS region, unnest(states) AS state FROM region_states)
+)"""
+
+# W: each run's delivery as wide rows (run_id, state, date, eight terms, region).
+WIDE_BY_RUN_SQL = PAIRS_SQL + f""",
+pts AS (
+  SELECT f.run_id, p.state, p.date, p.value, p.is_partial, {_KEY} AS term
+  FROM trend_points p JOIN trend_fetches f ON p.fetch_id = f.fetch_id
+),
+wide AS (
+  SELECT run_id, state, date,
+    {_pivot("value")}
+  FROM pts WHERE term IN ({_KEY_LIST}) GROUP BY run_id, state, date
+),
+w AS (SELECT w0.*, pairs.region FROM wide w0 JOIN pairs ON w0.state = pairs.state)"""
+
+# The same after dropping still-open partial weeks.
+WIDE_BY_RUN_COMPLETE_SQL = WIDE_BY_RUN_SQL.replace(
+    "FROM pts WHERE term IN", "FROM pts WHERE coalesce(is_partial, false) = false AND term IN"
+)
+
+
+def refresh_ctes(wide_sql: str, per_key: bool = False) -> str:
+    """CTEs t0..t3: the stored table after runs 0..3 applied one after the other."""
+    cols = f"date, {_TERM_COLS}, state, region"
+    parts = [wide_sql + f",\nt0 AS (SELECT {cols} FROM w WHERE run_id = 0)"]
+    for r in (1, 2, 3):
+        if per_key:
+            parts.append(
+                f"t{r} AS (SELECT {cols} FROM t{r-1} UNION ALL SELECT w.date, "
+                + ", ".join(f"w.{k}" for k in _KEYS)
+                + f", w.state, w.region FROM w LEFT JOIN (SELECT state, max(date) AS mark FROM t{r-1} GROUP BY state) m"
+                f" ON w.state = m.state WHERE w.run_id = {r} AND (m.mark IS NULL OR w.date > m.mark))"
+            )
+        else:
+            parts.append(
+                f"t{r} AS (SELECT {cols} FROM t{r-1} UNION ALL SELECT {cols} FROM w WHERE run_id = {r}"
+                f" AND ((SELECT max(date) FROM t{r-1}) IS NULL OR date > (SELECT max(date) FROM t{r-1})))"
+            )
+    return ",\n".join(parts)
+
+
+def _refresh_runs(wide_sql: str, per_key: bool) -> str:
+    return "WITH" + refresh_ctes(wide_sql, per_key) + "\nSELECT * FROM t3"
+
+
+SCAN_INTEREST_SQL = f"""
+SELECT DISTINCT p.fetch_id, f.run_id, p.state, {_KEY} AS term, p.date, p.value, p.is_partial
+FROM trend_points p JOIN trend_fetches f ON p.fetch_id = f.fetch_id"""
+
+FILTER_INTEREST_SQL = f"""
+SELECT p.fetch_id, p.state, {_NORM} AS term, p.date, p.value FROM trend_points p
+WHERE {_NORM} IN ('flu', 'fever', 'cough', 'flu symptoms', 'sore throat', 'food delivery', 'grocery delivery', 'takeout')
+  AND p.date BETWEEN TIMESTAMP '2025-03-23' - INTERVAL 60 MONTH AND TIMESTAMP '2025-03-23'"""
+
+UNNEST_REGIONS_SQL = "WITH" + PAIRS_SQL + "\nSELECT region, state FROM pairs"
+
+TAG_REGION_SQL = "WITH" + PAIRS_SQL + """
+SELECT p.fetch_id, p.state, p.term, p.date, p.value, pairs.region FROM trend_points p JOIN pairs ON p.state = pairs.state"""
+
+SERIES_COVERAGE_SQL = "WITH" + PAIRS_SQL + f""",
+terms AS (SELECT unnest(['flu', 'fever', 'cough', 'flu symptoms', 'sore throat', 'food delivery', 'grocery delivery', 'takeout']) AS term),
+runs AS (SELECT DISTINCT run_id FROM trend_fetches),
+delivered AS (
+  SELECT DISTINCT f.run_id, p.state, {_NORM} AS term FROM trend_points p JOIN trend_fetches f ON p.fetch_id = f.fetch_id
+)
+SELECT runs.run_id, pairs.region, pairs.state, terms.term FROM runs, pairs, terms
+WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.run_id = runs.run_id AND d.state = pairs.state AND d.term = terms.term)"""
+
+BUILD_INTEREST_SQL = "WITH" + WIDE_BY_RUN_SQL + f"\nSELECT date, {_TERM_COLS}, state, region FROM w WHERE run_id = 0"
+
+HIGH_WATER_MARK_SQL = "WITH" + WIDE_BY_RUN_SQL + "\nSELECT max(date) AS mark, count(*) AS n_rows FROM w WHERE run_id = 0"
+
+FILTER_NEW_ROWS_SQL = "WITH" + WIDE_BY_RUN_SQL + f"""
+SELECT date, {_TERM_COLS}, state, region FROM w WHERE run_id = 1
+  AND ((SELECT max(date) FROM w WHERE run_id = 0) IS NULL OR date > (SELECT max(date) FROM w WHERE run_id = 0))"""
+
+REFRESH_INTEREST_SQL = _refresh_runs(WIDE_BY_RUN_SQL, per_key=False)
+REFRESH_INTEREST_PER_KEY_SQL = _refresh_runs(WIDE_BY_RUN_SQL, per_key=True)
+REFRESH_INTEREST_DROP_PARTIAL_SQL = _refresh_runs(WIDE_BY_RUN_COMPLETE_SQL, per_key=False)
+
+UPSERT_INTEREST_SQL = "WITH" + PAIRS_SQL + f""",
+pts AS (
+  SELECT f.run_id, p.state, p.date, p.value, {_KEY} AS term
+  FROM trend_points p JOIN trend_fetches f ON p.fetch_id = f.fetch_id
+),
+top AS (
+  SELECT state, date, term, max(run_id) AS run_id FROM pts WHERE term IN ({_KEY_LIST}) GROUP BY state, date, term
+),
+latest AS (
+  SELECT t.state, t.date, t.term, max(p.value) AS value
+  FROM top t JOIN pts p ON p.state = t.state AND p.date = t.date AND p.term = t.term AND p.run_id = t.run_id
+  GROUP BY t.state, t.date, t.term
+),
+wide AS (SELECT state, date, {_pivot("value")} FROM latest GROUP BY state, date)
+SELECT wide.date, {", ".join("wide." + k for k in _KEYS)}, wide.state, pairs.region FROM wide JOIN pairs ON wide.state = pairs.state"""
+
+INTEREST_GAPS_SQL = REFRESH_INTEREST_SQL.replace("\nSELECT * FROM t3", f""",
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM t3),
+areas AS (SELECT DISTINCT state, region FROM t3),
+grid AS (SELECT a.state, a.region, g.date FROM areas a, span, unnest(generate_series(span.lo, span.hi, INTERVAL 7 DAY)) AS g(date)),
+cells AS (
+  SELECT g.state, g.region, g.date, t.state IS NOT NULL AS present,
+         unnest([{", ".join(f"'{k}'" for k in _KEYS)}]) AS term,
+         unnest([{", ".join("t." + k for k in _KEYS)}]) AS value
+  FROM grid g LEFT JOIN t3 t ON t.state = g.state AND t.region = g.region AND t.date = g.date
+)
+SELECT state, region, term, date, CASE WHEN present THEN 'null_value' ELSE 'no_row' END AS cause
+FROM cells WHERE NOT present OR value IS NULL""")
+
+FETCH_OUTCOMES_SQL = """
+WITH starts AS (SELECT run_id - 1 AS run_id, min(requested_at) AS next_start FROM trend_fetches GROUP BY run_id)
+SELECT f.run_id, f.status, count(*) AS n_fetches, count(DISTINCT f.state) AS n_states,
+       CAST(sum(CASE WHEN f.requested_at > s.next_start THEN 1 ELSE 0 END) AS BIGINT) AS n_late
+FROM trend_fetches f LEFT JOIN starts s ON f.run_id = s.run_id GROUP BY f.run_id, f.status"""
+
+TERM_VARIANTS_SQL = f"""
+WITH raw AS (SELECT term AS raw_term, count(*) AS n_fetches FROM trend_fetches GROUP BY term),
+n AS (SELECT raw_term, lower(trim(raw_term, {_WS})) AS normalized, n_fetches FROM raw)
+SELECT raw_term, normalized, normalized IN (SELECT term FROM search_terms) AS in_vocabulary, n_fetches FROM n
+WHERE raw_term <> normalized OR normalized NOT IN (SELECT term FROM search_terms)"""
+
+REGION_MAP_ISSUES_SQL = """
+WITH listed AS (SELECT region_id, unnest(states) AS state FROM region_states),
+pairs AS (SELECT DISTINCT region_id, state FROM listed)
+SELECT 'listed_twice' AS issue, region_id, state FROM listed GROUP BY region_id, state HAVING count(*) > 1
+UNION ALL SELECT 'empty_region', region_id, CAST(NULL AS VARCHAR) FROM region_states WHERE len(states) = 0
+UNION ALL SELECT 'in_several_regions', region_id, state FROM pairs
+  WHERE state IN (SELECT state FROM pairs GROUP BY state HAVING count(*) >= 2)
+UNION ALL SELECT DISTINCT 'unmapped_area', CAST(NULL AS BIGINT), state FROM trend_fetches
+  WHERE state NOT IN (SELECT state FROM pairs)"""
+

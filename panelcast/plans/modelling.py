@@ -10,6 +10,8 @@ from panelcast.operators import features as feat
 from panelcast.operators import panel as pnl
 from panelcast.operators import reports as rep
 from panelcast.plans import common
+from panelcast.plans.interest import WIDE_BY_RUN_SQL, refresh_ctes
+from panelcast.plans.surveillance import SURVEILLANCE_SQL
 from panelcast.session import fresh_dir
 from panelcast.sources import sinks
 
@@ -217,3 +219,143 @@ def publish_backtest(spark: SparkSession, source_dir: str, dest: str | None = No
     features = common.materialize(common.features(spark, source_dir))
     out = publish_backtest_job(features, dest)
     return spark.createDataFrame([(out["pred_rows"], out["coef_rows"])], "pred_rows bigint, coef_rows bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_SYM = ["flu", "fever", "cough", "flu_symptoms", "sore_throat"]
+_MEAS = ["wili"] + _SYM
+_LAG_COLS = [f"{t}_region_avg_lag{k}" for k in (1, 2, 3, 4) for t in _SYM]
+_AVG_COLS = [f"{m}_region_avg" for m in _MEAS]
+
+# The combined panel over the surveillance table and the refreshed interest table (t3).
+PANEL_SQL = SURVEILLANCE_SQL + "," + refresh_ctes(WIDE_BY_RUN_SQL) + """,
+combined AS (
+  SELECT s.region, s.week_start, s.wili, i.flu, i.fever, i.cough, i.flu_symptoms, i.sore_throat, i.food_delivery, i.takeout
+  FROM surveillance s JOIN pairs p ON s.region = p.region
+  JOIN t3 i ON i.state = p.state AND CAST(i.date AS DATE) = s.week_start
+),
+means AS (
+  SELECT region, week_start, """ + ", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) AS {m}_region_avg" for m in _MEAS) + """
+  FROM combined GROUP BY region, week_start
+),
+lagged AS (
+  SELECT *, CAST(CASE WHEN month(week_start) >= 8 THEN year(week_start) ELSE year(week_start) - 1 END AS INTEGER) AS season,
+  """ + ",\n  ".join(
+    f"lag({t}_region_avg, {k}) OVER (PARTITION BY region ORDER BY week_start) AS {t}_region_avg_lag{k}"
+    for k in (1, 2, 3, 4) for t in _SYM
+) + """
+  FROM means
+),
+features AS (
+  SELECT * FROM lagged WHERE """ + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _AVG_COLS + _LAG_COLS) + """
+)"""
+
+COMBINED_PANEL_SQL = "WITH" + PANEL_SQL + "\nSELECT * FROM combined"
+
+STATE_WEEK_PANEL_SQL = "WITH" + PANEL_SQL + """
+SELECT s.region, p.state, s.week_start, s.wili, i.flu, i.fever, i.cough, i.flu_symptoms, i.sore_throat,
+       i.food_delivery, i.grocery_delivery, i.takeout
+FROM surveillance s JOIN pairs p ON s.region = p.region JOIN t3 i ON i.state = p.state AND CAST(i.date AS DATE) = s.week_start"""
+
+REGION_WEEK_MEANS_SQL = "WITH" + PANEL_SQL + "\nSELECT * FROM means"
+
+ATTACH_REGION_AVGS_SQL = "WITH" + PANEL_SQL + "\nSELECT c.*, " + ", ".join(f"m.{c}" for c in _AVG_COLS) + """
+FROM combined c JOIN means m ON c.region = m.region AND c.week_start = m.week_start"""
+
+LAG_FEATURES_SQL = "WITH" + PANEL_SQL + "\nSELECT * FROM lagged"
+
+FEATURE_TABLE_SQL = "WITH" + PANEL_SQL + "\nSELECT * FROM features"
+
+FEATURE_TABLE_CALENDAR_LAGS_SQL = "WITH" + PANEL_SQL + """,
+cal AS (
+  SELECT m.*, CAST(CASE WHEN month(m.week_start) >= 8 THEN year(m.week_start) ELSE year(m.week_start) - 1 END AS INTEGER) AS season,
+  """ + ",\n  ".join(
+    f"(SELECT p.{t}_region_avg FROM means p WHERE p.region = m.region AND p.week_start = m.week_start - {7 * k}) AS {t}_region_avg_lag{k}"
+    for k in (1, 2, 3, 4) for t in _SYM
+) + """
+  FROM means m
+)
+SELECT * FROM cal WHERE """ + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _AVG_COLS + _LAG_COLS)
+
+FEATURE_TABLE_REFERENCE_GRAIN_SQL = "WITH" + PANEL_SQL + """,
+att AS (
+  SELECT DISTINCT c.region, c.week_start, c.food_delivery, c.takeout, """ + ", ".join(f"m.{c}" for c in _AVG_COLS) + """
+  FROM combined c JOIN means m ON c.region = m.region AND c.week_start = m.week_start
+),
+rl AS (
+  SELECT *, CAST(CASE WHEN month(week_start) >= 8 THEN year(week_start) ELSE year(week_start) - 1 END AS INTEGER) AS season,
+  """ + ",\n  ".join(
+    f"lag({t}_region_avg, {k}) OVER (PARTITION BY region ORDER BY week_start, food_delivery ASC NULLS FIRST, takeout ASC NULLS FIRST) AS {t}_region_avg_lag{k}"
+    for k in (1, 2, 3, 4) for t in _SYM
+) + """
+  FROM att
+)
+SELECT region, week_start, """ + ", ".join(_AVG_COLS) + ", season, " + ", ".join(_LAG_COLS) + """, food_delivery, takeout
+FROM rl WHERE """ + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _AVG_COLS + _LAG_COLS + ["food_delivery", "takeout"])
+
+SEASON_CUTOFFS_SQL = "WITH" + PANEL_SQL + """
+SELECT CAST(c AS INTEGER) AS season_cutoff
+FROM (SELECT min(season) AS lo, max(season) AS hi FROM features) s, range(s.lo + 1, s.hi + 1) AS r(c)"""
+
+MODEL_GRID_SQL = "WITH" + PANEL_SQL + """,
+cutoffs AS (
+  SELECT CAST(c AS INTEGER) AS season_cutoff
+  FROM (SELECT min(season) AS lo, max(season) AS hi FROM features) s, range(s.lo + 1, s.hi + 1) AS r(c)
+),
+rules AS (
+  SELECT * FROM (VALUES ('lag4', '4 Weeks Before', 4), ('lag3+lag4', '3-4 Weeks Before', 3),
+                        ('lag2+lag3+lag4', '2-4 Weeks Before', 2), ('lag1+lag2+lag3+lag4', '1-4 Weeks Before', 1))
+    AS t(lag_rule, lag_window, min_lag)
+)
+SELECT c.season_cutoff, r.lag_rule, r.lag_window,
+  list_transform(range(r.min_lag * 5 - 5, 20), lambda i: ['flu', 'fever', 'cough', 'flu_symptoms', 'sore_throat'][i % 5 + 1]
+                 || '_region_avg_lag' || CAST(i // 5 + 1 AS VARCHAR)) AS features,
+  (SELECT count(*) FROM features f WHERE f.season < c.season_cutoff) AS n_train,
+  (SELECT count(*) FROM features f WHERE f.season >= c.season_cutoff) AS n_test
+FROM cutoffs c, rules r"""
+
+TRAIN_TEST_SPLIT_SQL = "WITH" + PANEL_SQL + """,
+cutoffs AS (
+  SELECT CAST(c AS INTEGER) AS season_cutoff
+  FROM (SELECT min(season) AS lo, max(season) AS hi FROM features) s, range(s.lo + 1, s.hi + 1) AS r(c)
+)
+SELECT c.season_cutoff, f.region, f.week_start, f.season,
+       CASE WHEN f.season < c.season_cutoff THEN 'train' ELSE 'test' END AS role
+FROM features f, cutoffs c"""
+
+_MEAS_UNPIVOT = "UNPIVOT means ON " + ", ".join(f"{m}_region_avg AS '{m}'" for m in _MEAS) + " INTO NAME measure VALUE value"
+
+WEEKLY_OVERLAY_SQL = "WITH" + PANEL_SQL + f""",
+long AS (SELECT region, week_start, measure, value FROM ({_MEAS_UNPIVOT}))
+SELECT CAST(CASE WHEN month(week_start) >= 8 THEN year(week_start) ELSE year(week_start) - 1 END AS INTEGER) AS season,
+       week_start, measure, avg(value) AS value, count(value) AS n_regions
+FROM long GROUP BY week_start, measure"""
+
+SEASON_PEAKS_SQL = "WITH" + PANEL_SQL + f""",
+long AS (
+  SELECT region, week_start, measure, value,
+         CAST(CASE WHEN month(week_start) >= 8 THEN year(week_start) ELSE year(week_start) - 1 END AS INTEGER) AS season
+  FROM ({_MEAS_UNPIVOT}) WHERE value IS NOT NULL
+)
+SELECT region, season, measure, max(value) AS peak_value, arg_min(week_start, struct_pack(neg := -value, w := week_start)) AS peak_week,
+       count(*) AS n_weeks
+FROM long GROUP BY region, season, measure"""
+
+_PAIRS_FOR = " UNION ALL ".join(
+    f"SELECT region, '{t}' AS term, {t}_region_avg AS x, wili_region_avg AS y FROM means" for t in _SYM
+)
+_R = "CASE WHEN count(*) >= 2 AND stddev_pop(x) * stddev_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END"
+
+TERM_ASSOCIATION_SQL = "WITH" + PANEL_SQL + f""",
+p AS (SELECT * FROM ({_PAIRS_FOR}) WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT CAST(NULL AS BIGINT) AS region, term, count(*) AS n, {_R} AS r FROM p GROUP BY term
+UNION ALL SELECT region, term, count(*) AS n, {_R} AS r FROM p GROUP BY region, term"""
+
+LEAD_LAG_ASSOCIATION_SQL = "WITH" + PANEL_SQL + """,
+p AS (SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS term, {k} AS k, {t}_region_avg{'' if k == 0 else f'_lag{k}'} AS x, wili_region_avg AS y FROM lagged"
+    for t in _SYM for k in (0, 1, 2, 3, 4)
+) + f""") WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT term, CAST(k AS INTEGER) AS k, count(*) AS n, {_R} AS r FROM p GROUP BY term, k"""
