@@ -26,15 +26,31 @@ def with_run(points: DataFrame, fetches: DataFrame) -> DataFrame:
     return points.join(fetches.select("fetch_id", "run_id"), "fetch_id")
 
 
+def with_run_and_term(points: DataFrame, fetches: DataFrame, normalize=term_key) -> DataFrame:
+    """Points with their fetch's run and their term normalised by ``normalize``.
+
+    The fetch table has one row per fetch, so its term is normalised once per
+    fetch there; a point reuses that result whenever its own term text equals
+    its fetch's, and only a point whose text differs is normalised itself.
+    String case mapping is costly per row, and a point usually repeats its
+    fetch's term.
+    """
+    f = fetches.select(
+        "fetch_id", "run_id", F.col("term").alias("_fetch_term"), normalize("term").alias("_fetch_norm")
+    )
+    norm = F.when(F.col("term") == F.col("_fetch_term"), F.col("_fetch_norm")).otherwise(normalize("term"))
+    return points.join(f, "fetch_id").withColumn("term", norm).drop("_fetch_term", "_fetch_norm")
+
+
 def scan_points(points: DataFrame, fetches: DataFrame) -> DataFrame:
     """Clean long points: normalised term key, run, one row per (fetch_id, date).
 
     Landed copies are exact, so any representative of a (fetch_id, date) will do.
     """
     return (
-        with_run(points, fetches)
+        with_run_and_term(points, fetches)
         .dropDuplicates(["fetch_id", "date"])
-        .select("fetch_id", "run_id", "state", term_key("term").alias("term"), "date", "value", "is_partial")
+        .select("fetch_id", "run_id", "state", "term", "date", "value", "is_partial")
     )
 
 
@@ -59,8 +75,17 @@ def _term_points(points: DataFrame, fetches: DataFrame, terms: Sequence[str], dr
     p = points
     if drop_partial:
         p = p.where(~F.coalesce(F.col("is_partial"), F.lit(False)))
-    p = p.withColumn("term", term_key("term")).where(F.col("term").isin(keys))
-    return with_run(p, fetches)
+    return with_run_and_term(p, fetches).where(F.col("term").isin(keys))
+
+
+def _pivot_max(value, keys: Sequence[str]) -> list:
+    """One column per term: the largest ``value`` among the group's points of that term.
+
+    Written as conditional aggregates so the whole pivot is a single hash
+    aggregation (one shuffle); ``DataFrame.pivot`` over many values plans a
+    second aggregation and a second shuffle of the largest table.
+    """
+    return [F.max(F.when(F.col("term") == k, value)).alias(k) for k in keys]
 
 
 def wide_by_run(
@@ -81,33 +106,59 @@ def wide_by_run(
     wide = (
         _term_points(points, fetches, terms, drop_partial)
         .groupBy("run_id", "state", "date")
-        .pivot("term", keys)
-        .agg(F.max("value"))
+        .agg(*_pivot_max(F.col("value"), keys))
     )
     return wide.join(pairs, "state").select(
         "run_id", "date", *[F.col(k).cast("double").alias(k) for k in keys], "state", "region"
     )
 
 
+def run_latest_dates(
+    points: DataFrame,
+    fetches: DataFrame,
+    pairs: DataFrame,
+    terms: Sequence[str] = TERMS,
+    drop_partial: bool = False,
+    per_key: bool = False,
+) -> DataFrame:
+    """Latest date of each run's wide rows (per area with ``per_key``), straight from the points.
+
+    A wide row exists exactly where a mapped area has a point of a listed
+    term, so this is a map-side partial aggregation over the points with a
+    tiny result, rather than a second pass over the pivoted table.
+    """
+    part = ["state"] if per_key else []
+    mapped = _term_points(points, fetches, terms, drop_partial).join(pairs.select("state").distinct(), "state", "left_semi")
+    return mapped.groupBy("run_id", *part).agg(F.max("date").alias("run_latest"))
+
+
 def run_table(wide: DataFrame, run_id: int) -> DataFrame:
     """One run's wide rows, without the run column."""
     return wide.where(F.col("run_id") == run_id).drop("run_id")
 
 
-def apply_refreshes(wide: DataFrame, per_key: bool = False) -> DataFrame:
+def apply_refreshes(wide: DataFrame, per_key: bool = False, run_latest: DataFrame | None = None) -> DataFrame:
     """The stored table after the full build and every weekly refresh, in run order.
 
     A refresh appends the rows of its run newer than the latest date stored so
     far. Since the stored maximum after a run is the larger of the previous
     mark and that run's own latest date, the mark each run faces is the
     running maximum of earlier runs' latest dates. That turns the sequential
-    update into one pass: a tiny per-run table of marks, joined back.
-    With ``per_key`` each area keeps its own mark.
+    update into one pass: a small table of marks, joined back. With
+    ``per_key`` each area keeps its own mark.
+
+    ``run_latest`` (from :func:`run_latest_dates`) saves re-aggregating
+    ``wide``. The global marks have one row per weekly run, so they are
+    broadcast; joining on the run id alone would otherwise hash a whole run
+    into one task.
     """
     part = ["state"] if per_key else []
-    run_marks = wide.groupBy("run_id", *part).agg(F.max("date").alias("run_latest"))
+    if run_latest is None:
+        run_latest = wide.groupBy("run_id", *part).agg(F.max("date").alias("run_latest"))
     earlier = Window.partitionBy(*part).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = run_marks.select("run_id", *part, F.max("run_latest").over(earlier).alias("mark"))
+    marks = run_latest.select("run_id", *part, F.max("run_latest").over(earlier).alias("mark"))
+    if not per_key:
+        marks = F.broadcast(marks)
     kept = wide.join(marks, ["run_id", *part]).where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
     return kept.select(*[c for c in wide.columns if c != "run_id"])
 
@@ -125,8 +176,7 @@ def upsert_latest(
     best = (
         _term_points(points, fetches, terms, False)
         .groupBy("state", "date")
-        .pivot("term", keys)
-        .agg(F.max(F.struct("run_id", "value")))
+        .agg(*_pivot_max(F.struct("run_id", "value"), keys))
     )
     return best.join(pairs, "state").select(
         "date", *[F.col(f"{k}.value").cast("double").alias(k) for k in keys], "state", "region"
@@ -162,7 +212,7 @@ def series_coverage(
         F.explode(runs).alias("run_id"), "region", "state", F.explode(F.array(*[F.lit(t) for t in wanted])).alias("term")
     )
     delivered = (
-        with_run(points.select("fetch_id", "state", normalize_term("term").alias("term")), fetches)
+        with_run_and_term(points.select("fetch_id", "state", "term"), fetches, normalize_term)
         .select("run_id", "state", "term")
         .distinct()
     )

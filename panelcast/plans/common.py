@@ -38,7 +38,10 @@ def interest_by_run(spark: SparkSession, source_dir: str, drop_partial: bool = F
 
 def refreshed_interest(spark: SparkSession, source_dir: str, per_key: bool = False, drop_partial: bool = False) -> DataFrame:
     """The interest table after the full build and every weekly refresh."""
-    return intr.apply_refreshes(interest_by_run(spark, source_dir, drop_partial), per_key=per_key)
+    points, fetches = tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir)
+    latest = intr.run_latest_dates(points, fetches, pairs(spark, source_dir), drop_partial=drop_partial, per_key=per_key)
+    wide = interest_by_run(spark, source_dir, drop_partial)
+    return intr.apply_refreshes(wide, per_key=per_key, run_latest=latest)
 
 
 def combined(spark: SparkSession, source_dir: str) -> DataFrame:

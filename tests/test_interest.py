@@ -12,7 +12,9 @@ D = dt.datetime
 
 
 def _fetches(spark, rows):
-    return spark.createDataFrame(rows, "fetch_id bigint, run_id int")
+    """Fetch rows; the term is the fetch's own spelling, which a point may not repeat."""
+    rows = [r if len(r) == 3 else (*r, "flu") for r in rows]
+    return spark.createDataFrame(rows, "fetch_id bigint, run_id int, term string")
 
 
 def _points(spark, rows):
@@ -34,7 +36,7 @@ def test_pivot_fills_missing_terms_with_null(spark):
         (1, "CT", " Flu", D(2024, 1, 14), 4, None),  # an exact copy landed again
         (3, "ZZ", "flu", D(2024, 1, 7), 9, None),  # an area outside the map
     ])
-    fetches = _fetches(spark, [(1, 0), (2, 0), (3, 0)])
+    fetches = _fetches(spark, [(1, 0, " Flu"), (2, 0, "FEVER"), (3, 0, "flu")])
     pairs = _pairs(spark, [(1, ["CT", "CT"])])
     wide = intr.wide_by_run(pts, fetches, pairs, terms).orderBy("date").collect()
     assert [(r.date.day, r.flu, r.fever, r.cough, r.region) for r in wide] == [(7, 3.0, 5.0, None, 1), (14, 4.0, None, None, 1)]
