@@ -282,3 +282,31 @@ def term_variants(fetches: DataFrame, search_terms: DataFrame) -> DataFrame:
     return out.where((F.col("raw_term") != F.col("normalized")) | ~F.col("in_vocabulary")).select(
         "raw_term", "normalized", "in_vocabulary", "n_fetches"
     )
+
+
+def delivery_scale_drift(points: DataFrame, fetches: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """How much each weekly re-delivery rescales the weeks it shares with the previous run.
+
+    Each run re-delivers the whole five-year window normalised on its own, so
+    a stored week and the same week in a later delivery differ by a scale
+    factor. Per run (from the second on), area and term: ``n_shared`` weeks
+    with a value in both runs, ``scale`` the least-squares factor mapping the
+    previous run's values onto this run's (sum(x*y) / sum(x*x), null when the
+    previous values are all zero) and ``mean_abs_change``. The two runs meet
+    in one equi-join on (run, area, term, week), shuffled on those keys.
+    """
+    long = (
+        _term_points(points, fetches, terms, False)
+        .groupBy("run_id", "state", "term", "date")
+        .agg(F.max("value").cast("double").alias("value"))
+    )
+    prev = long.select((F.col("run_id") + 1).alias("run_id"), "state", "term", "date", F.col("value").alias("prev"))
+    shared = long.join(prev, ["run_id", "state", "term", "date"]).where(
+        F.col("value").isNotNull() & F.col("prev").isNotNull()
+    )
+    sxx = F.sum(F.col("prev") * F.col("prev"))
+    return shared.groupBy("run_id", "state", "term").agg(
+        F.count(F.lit(1)).alias("n_shared"),
+        F.when(sxx > 0, F.sum(F.col("value") * F.col("prev")) / sxx).alias("scale"),
+        F.avg(F.abs(F.col("value") - F.col("prev"))).alias("mean_abs_change"),
+    )

@@ -90,6 +90,11 @@ def region_map_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return map_issues(tables.region_states(spark, source_dir), tables.trend_fetches(spark, source_dir))
 
 
+def delivery_scale_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run, area and term: the rescaling between consecutive deliveries of the same weeks."""
+    return intr.delivery_scale_drift(tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir))
+
+
 def interest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area, term and week cells missing from the updated interest table."""
     return intr.interest_gaps(common.refreshed_interest(spark, source_dir))
@@ -325,3 +330,19 @@ UNION ALL SELECT 'in_several_regions', region_id, state FROM pairs
 UNION ALL SELECT DISTINCT 'unmapped_area', CAST(NULL AS BIGINT), state FROM trend_fetches
   WHERE state NOT IN (SELECT state FROM pairs)"""
 
+
+DELIVERY_SCALE_DRIFT_SQL = f"""
+WITH pts AS (
+  SELECT f.run_id, p.state, {_KEY} AS term, p.date, p.value
+  FROM trend_points p JOIN trend_fetches f ON p.fetch_id = f.fetch_id
+),
+long AS (
+  SELECT run_id, state, term, date, CAST(max(value) AS DOUBLE) AS value
+  FROM pts WHERE term IN ({_KEY_LIST}) GROUP BY run_id, state, term, date
+)
+SELECT c.run_id, c.state, c.term, count(*) AS n_shared,
+       CASE WHEN sum(p.value * p.value) > 0 THEN sum(c.value * p.value) / sum(p.value * p.value) END AS scale,
+       avg(abs(c.value - p.value)) AS mean_abs_change
+FROM long c JOIN long p ON p.run_id + 1 = c.run_id AND p.state = c.state AND p.term = c.term AND p.date = c.date
+WHERE c.value IS NOT NULL AND p.value IS NOT NULL
+GROUP BY c.run_id, c.state, c.term"""

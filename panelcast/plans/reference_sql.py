@@ -35,6 +35,7 @@ REFERENCE_SQL: dict[str, str] = {
     "refresh_interest_drop_partial": i.REFRESH_INTEREST_DROP_PARTIAL_SQL,
     "upsert_interest": i.UPSERT_INTEREST_SQL,
     "interest_gaps": i.INTEREST_GAPS_SQL,
+    "delivery_scale_drift": i.DELIVERY_SCALE_DRIFT_SQL,
     "fetch_outcomes": i.FETCH_OUTCOMES_SQL,
     "term_variants": i.TERM_VARIANTS_SQL,
     "region_map_issues": i.REGION_MAP_ISSUES_SQL,
