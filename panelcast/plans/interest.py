@@ -126,13 +126,14 @@ def build_interest_job(delivery: DataFrame, dest: str) -> dict:
     return {"interest": history, "rows_added": rows}
 
 
-def refresh_interest_job(delivery: DataFrame, dest: str, per_key: bool = False) -> dict:
+def refresh_interest_job(delivery: DataFrame, dest: str, per_key: bool = False, export_all: bool = False) -> dict:
     """Weekly update: append the delivery's rows newer than the stored table's mark.
 
     Only a missing or empty history means there is none, and then the whole
     delivery is the first build. The history is only ever appended to, never
     replaced while it is read. The per-area CSVs are rewritten with the
-    delivery's whole series, as the fetch returns it.
+    delivery's whole series, as the fetch returns it. ``export_all`` also
+    rewrites the all-area CSV, which costs a full pass over the history.
     """
     spark = delivery.sparkSession
     history_path = f"{dest}/interest"
@@ -142,7 +143,8 @@ def refresh_interest_job(delivery: DataFrame, dest: str, per_key: bool = False)
     new_rows = intr.newer_than_mark(delivery, history, per_key=per_key)
     added = sinks.append(new_rows, history_path)
     sinks.write_csv_by_key(delivery, f"{dest}/by_state")
-    sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
+    if export_all:
+        sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
     return {"interest": history_path, "rows_added": added}
 
 
