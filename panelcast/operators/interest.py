@@ -88,6 +88,25 @@ def _pivot_max(value, keys: Sequence[str]) -> list:
     return [F.max(F.when(F.col("term") == k, value)).alias(k) for k in keys]
 
 
+def delivery_partials(
+    points: DataFrame,
+    fetches: DataFrame,
+    terms: Sequence[str] = TERMS,
+    drop_partial: bool = False,
+) -> DataFrame:
+    """Per (run_id, state, date), the largest value of each term among ``points`` (ints, nulls kept).
+
+    ``max`` is idempotent and associative, so partials of any split of the
+    points, with copies or replays, combine to the same wide rows.
+    """
+    keys = term_columns(terms)
+    return (
+        _term_points(points, fetches, terms, drop_partial)
+        .groupBy("run_id", "state", "date")
+        .agg(*_pivot_max(F.col("value"), keys))
+    )
+
+
 def wide_by_run(
     points: DataFrame,
     fetches: DataFrame,
@@ -102,13 +121,13 @@ def wide_by_run(
     the points are never de-duplicated separately. Areas outside the region
     map are dropped; an area's region comes from the map.
     """
+    return wide_rows(delivery_partials(points, fetches, terms, drop_partial), pairs, terms)
+
+
+def wide_rows(partials: DataFrame, pairs: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Wide rows with doubles and the map's region, from (already combined) delivery partials."""
     keys = term_columns(terms)
-    wide = (
-        _term_points(points, fetches, terms, drop_partial)
-        .groupBy("run_id", "state", "date")
-        .agg(*_pivot_max(F.col("value"), keys))
-    )
-    return wide.join(pairs, "state").select(
+    return partials.join(pairs, "state").select(
         "run_id", "date", *[F.col(k).cast("double").alias(k) for k in keys], "state", "region"
     )
 
