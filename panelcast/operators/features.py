@@ -76,11 +76,55 @@ def reference_grain_means(panel: DataFrame, controls: Sequence[str] = PANEL_CONT
     return attach_region_avgs(panel).select("region", "week_start", *controls, *_means_columns()).distinct()
 
 
+def positional_lag_features(
+    rows: DataFrame,
+    tie_order: Sequence[Column],
+    lags: Sequence[int] = LAGS,
+    terms: Sequence[str] = SYMPTOM_COLUMNS,
+) -> DataFrame:
+    """Row lags within each region for tables holding several rows per region and week.
+
+    Same result as :func:`lag_features` ordered by week then ``tie_order``,
+    without gathering a whole region in one window task (a region may hold a
+    large share of the rows). Each row gets its position in the region: the
+    rows of earlier weeks (running sum over a per region-week count table,
+    whose windows hold one row per week) plus its rank within its own week.
+    The values ``k`` rows earlier then arrive through one equi-join on
+    (region, position), hashed on both keys, and one aggregation on the same
+    keys, which reuses the join's partitioning.
+    """
+    counts = rows.groupBy("region", "week_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("region").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("region", "week_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("region", "week_start").orderBy(*tie_order)
+    placed = (
+        rows.join(offsets, ["region", "week_start"])
+        .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
+        .drop("_offset")
+    )
+    sources = placed.select(
+        "region",
+        F.inline(F.array(*[
+            F.struct((F.col("_pos") + k).alias("_pos"), F.lit(k).alias("_k"),
+                     *[F.col(avg_column(t)).alias(t) for t in terms])
+            for k in lags
+        ])),
+    )
+    lagged = (
+        placed.select("region", "_pos").join(sources, ["region", "_pos"])
+        .groupBy("region", "_pos")
+        .agg(*[F.max(F.when(F.col("_k") == k, F.col(t))).alias(lag_column(t, k)) for k in lags for t in terms])
+    )
+    out = placed.join(lagged, ["region", "_pos"], "left")
+    cols = [lag_column(t, k) for k in lags for t in terms]
+    return out.select(*rows.columns, season_of("week_start").alias("season"), *cols)
+
+
 def feature_table_reference_grain(panel: DataFrame, controls: Sequence[str] = PANEL_CONTROLS) -> DataFrame:
     """The modelling table at the reference grain: lags over rows ordered by week, then the controls."""
     base = reference_grain_means(panel, controls)
-    order = [F.col("week_start")] + [F.col(c).asc_nulls_first() for c in controls]
-    out = complete_rows(lag_features(base, order=order))
+    ties = [F.col(c).asc_nulls_first() for c in controls]
+    out = complete_rows(positional_lag_features(base, ties))
     head = ["region", "week_start", *_means_columns(), "season"]
     lags = [lag_column(t, k) for k in LAGS for t in SYMPTOM_COLUMNS]
     return out.select(*head, *lags, *controls)
