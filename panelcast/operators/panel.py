@@ -54,3 +54,12 @@ def attach_region_avgs(panel: DataFrame, measures: Sequence[str] = MEASURES) ->
     smaller than the panel, so the join back is a broadcast at run time.
     """
     return panel.join(region_week_means(panel, measures), ["region", "week_start"])
+
+
+def interest_by_region_week(panel: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Mean of every term, controls included, over each region-week's area rows (nulls and NaN skipped).
+
+    Lets the controls, which should stay flat through flu seasons, be set
+    beside the symptom terms.
+    """
+    return panel.groupBy("region", "week_start").agg(*[_mean(term_column(t)) for t in terms])

@@ -70,7 +70,7 @@ def clean_records(recs: DataFrame) -> DataFrame:
             epiweek_start("epiweek").alias("week_start"),
             F.to_timestamp_ntz(F.col("release_date"), F.lit("yyyy-MM-dd")).alias("release_date"),
             "num_patients", "num_ili", "ili", "wili",
-            "issue", "response_id", "requested_at",
+            "issue", "response_id", "requested_at", "lag",
         )
     )
 
@@ -157,3 +157,26 @@ def gaps(surv: DataFrame, region_ids: DataFrame) -> DataFrame:
 def by_state(surv: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each surveillance row fanned out to every area of its region."""
     return surv.join(pairs, "region").select("region", "state", "week_start", "wili", "ili")
+
+
+def backfill_by_lag(valid: DataFrame) -> DataFrame:
+    """How far each report lag's illness rate sits from the region-week's final (latest-issue) rate.
+
+    ``valid`` holds valid records with their ``lag`` (weeks from epiweek to
+    issue). Repeated records count once. Per region and lag: ``n`` records
+    with a rate, ``mean_revision`` = mean(final - reported) and
+    ``mean_abs_revision``. The final rate is a partial aggregation per
+    region-week joined back on (region, week_start).
+    """
+    keyed = valid.select("region", "week_start", "lag", "wili", "issue", "requested_at", "response_id").dropDuplicates()
+    final = keyed.groupBy("region", "week_start").agg(
+        F.max(F.struct(*_issue_order(), F.col("wili"))).getField("wili").alias("final_wili")
+    )
+    diffs = keyed.join(final, ["region", "week_start"]).where(
+        F.col("wili").isNotNull() & F.col("final_wili").isNotNull()
+    ).withColumn("rev", F.col("final_wili") - F.col("wili"))
+    return diffs.groupBy("region", "lag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rev").alias("mean_revision"),
+        F.avg(F.abs("rev")).alias("mean_abs_revision"),
+    )

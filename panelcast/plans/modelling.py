@@ -30,6 +30,11 @@ def state_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def interest_by_region_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region-week means of all eight terms, controls included, over the area-level panel."""
+    return pnl.interest_by_region_week(state_week_panel(spark, source_dir))
+
+
 def region_week_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean illness rate and symptom terms per region and week."""
     return common.means(spark, source_dir)
@@ -359,3 +364,13 @@ p AS (SELECT * FROM (""" + " UNION ALL ".join(
     for t in _SYM for k in (0, 1, 2, 3, 4)
 ) + f""") WHERE x IS NOT NULL AND y IS NOT NULL)
 SELECT term, CAST(k AS INTEGER) AS k, count(*) AS n, {_R} AS r FROM p GROUP BY term, k"""
+
+_ALL_TERMS = ["flu", "fever", "cough", "flu_symptoms", "sore_throat", "food_delivery", "grocery_delivery", "takeout"]
+
+INTEREST_BY_REGION_WEEK_SQL = "WITH" + PANEL_SQL + """,
+swp AS (
+  SELECT s.region, p.state, s.week_start, i.* EXCLUDE (date, state, region)
+  FROM surveillance s JOIN pairs p ON s.region = p.region JOIN t3 i ON i.state = p.state AND CAST(i.date AS DATE) = s.week_start
+)
+SELECT region, week_start, """ + ", ".join(f"avg(CASE WHEN isnan({t}) THEN NULL ELSE {t} END) AS {t}_region_avg" for t in _ALL_TERMS) + """
+FROM swp GROUP BY region, week_start"""

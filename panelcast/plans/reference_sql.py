@@ -22,6 +22,7 @@ REFERENCE_SQL: dict[str, str] = {
     "preview_surveillance": s.PREVIEW_SURVEILLANCE_SQL,
     "surveillance_revisions": s.SURVEILLANCE_REVISIONS_SQL,
     "surveillance_gaps": s.SURVEILLANCE_GAPS_SQL,
+    "backfill_by_lag": s.BACKFILL_BY_LAG_SQL,
     "scan_interest": i.SCAN_INTEREST_SQL,
     "filter_interest": i.FILTER_INTEREST_SQL,
     "unnest_regions": i.UNNEST_REGIONS_SQL,
@@ -42,6 +43,7 @@ REFERENCE_SQL: dict[str, str] = {
     "combined_panel": m.COMBINED_PANEL_SQL,
     "state_week_panel": m.STATE_WEEK_PANEL_SQL,
     "region_week_means": m.REGION_WEEK_MEANS_SQL,
+    "interest_by_region_week": m.INTEREST_BY_REGION_WEEK_SQL,
     "attach_region_avgs": m.ATTACH_REGION_AVGS_SQL,
     "lag_features": m.LAG_FEATURES_SQL,
     "feature_table": m.FEATURE_TABLE_SQL,
