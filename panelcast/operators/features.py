@@ -89,35 +89,40 @@ def positional_lag_features(
     large share of the rows). Each row gets its position in the region: the
     rows of earlier weeks (running sum over a per region-week count table,
     whose windows hold one row per week) plus its rank within its own week.
-    The values ``k`` rows earlier then arrive through one equi-join on
-    (region, position), hashed on both keys, and one aggregation on the same
-    keys, which reuses the join's partitioning.
+    Each row is then emitted as itself and as the source of the rows ``k``
+    positions later, and one aggregation on (region, position), hashed on both
+    keys, gathers every row's lagged values.
     """
     counts = rows.groupBy("region", "week_start").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("region").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("region", "week_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("region", "week_start").orderBy(*tie_order)
-    placed = (
-        rows.join(offsets, ["region", "week_start"])
-        .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
-        .drop("_offset")
+    placed = rows.join(offsets, ["region", "week_start"]).select(
+        "region",
+        (F.col("_offset") + F.row_number().over(within)).alias("_pos"),
+        F.struct(*rows.columns).alias("_row"),
+        F.struct(*[F.col(avg_column(t)).alias(t) for t in terms]).alias("_v"),
     )
-    sources = placed.select(
+    # each row once as itself (k = 0) and once per lag k as the source of position + k
+    shifted = placed.select(
         "region",
         F.inline(F.array(*[
-            F.struct((F.col("_pos") + k).alias("_pos"), F.lit(k).alias("_k"),
-                     *[F.col(avg_column(t)).alias(t) for t in terms])
-            for k in lags
+            F.struct(
+                (F.col("_pos") + k).alias("_pos"), F.lit(k).alias("_k"),
+                (F.col("_row") if k == 0 else F.lit(None).cast(placed.schema["_row"].dataType)).alias("_row"),
+                F.col("_v").alias("_v"),
+            )
+            for k in [0, *lags]
         ])),
     )
-    lagged = (
-        placed.select("region", "_pos").join(sources, ["region", "_pos"])
-        .groupBy("region", "_pos")
-        .agg(*[F.max(F.when(F.col("_k") == k, F.col(t))).alias(lag_column(t, k)) for k in lags for t in terms])
+    gathered = shifted.groupBy("region", "_pos").agg(
+        F.max("_row").alias("_row"),
+        *[F.max(F.when(F.col("_k") == k, F.col("_v").getField(t))).alias(lag_column(t, k)) for k in lags for t in terms],
     )
-    out = placed.join(lagged, ["region", "_pos"], "left")
     cols = [lag_column(t, k) for k in lags for t in terms]
-    return out.select(*rows.columns, season_of("week_start").alias("season"), *cols)
+    return gathered.where(F.col("_row").isNotNull()).select(
+        *[F.col("_row").getField(c).alias(c) for c in rows.columns], season_of(F.col("_row").getField("week_start")).alias("season"), *cols
+    )
 
 
 def feature_table_reference_grain(panel: DataFrame, controls: Sequence[str] = PANEL_CONTROLS) -> DataFrame:

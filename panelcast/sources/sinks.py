@@ -69,8 +69,6 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolves the file listing now
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
