@@ -157,6 +157,11 @@ def term_association(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.term_association(common.means(spark, source_dir))
 
 
+def area_term_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each area's term interest with its region's illness rate."""
+    return rep.area_term_association(state_week_panel(spark, source_dir))
+
+
 def lead_lag_association(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of each term, 0 to 4 weeks earlier, with the illness rate."""
     return rep.lead_lag_association(feat.lag_features(common.means(spark, source_dir)))
@@ -374,3 +379,13 @@ swp AS (
 )
 SELECT region, week_start, """ + ", ".join(f"avg(CASE WHEN isnan({t}) THEN NULL ELSE {t} END) AS {t}_region_avg" for t in _ALL_TERMS) + """
 FROM swp GROUP BY region, week_start"""
+
+AREA_TERM_ASSOCIATION_SQL = "WITH" + PANEL_SQL + """,
+swp AS (
+  SELECT s.region, p.state, s.wili, i.* EXCLUDE (date, state, region)
+  FROM surveillance s JOIN pairs p ON s.region = p.region JOIN t3 i ON i.state = p.state AND CAST(i.date AS DATE) = s.week_start
+),
+pr AS (SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT region, state, '{t}' AS term, {t} AS x, wili AS y FROM swp" for t in _SYM
+) + f""") WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT region, state, term, count(*) AS n, {_R} AS r FROM pr GROUP BY region, state, term"""

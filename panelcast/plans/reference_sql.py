@@ -56,4 +56,5 @@ REFERENCE_SQL: dict[str, str] = {
     "season_peaks": m.SEASON_PEAKS_SQL,
     "term_association": m.TERM_ASSOCIATION_SQL,
     "lead_lag_association": m.LEAD_LAG_ASSOCIATION_SQL,
+    "area_term_association": m.AREA_TERM_ASSOCIATION_SQL,
 }
