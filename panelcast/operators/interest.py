@@ -151,6 +151,25 @@ def run_latest_dates(
     return mapped.groupBy("run_id", *part).agg(F.max("date").alias("run_latest"))
 
 
+def stack_wide(frames: Sequence[DataFrame], terms: Sequence[str] = TERMS) -> DataFrame:
+    """Stack wide tables by column name; a term column one of them lacks is null there.
+
+    For feeds that land one wide table per area (a term is absent when its
+    fetch failed). The result has every term column as a double, in term order.
+    """
+    if not frames:
+        raise ValueError("no tables to stack")
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    keys = term_columns(terms)
+    for k in keys:
+        if k not in stacked.columns:
+            stacked = stacked.withColumn(k, F.lit(None).cast("double"))
+    rest = [c for c in stacked.columns if c not in keys and c != "date"]
+    return stacked.select("date", *[F.col(k).cast("double").alias(k) for k in keys], *rest)
+
+
 def run_table(wide: DataFrame, run_id: int) -> DataFrame:
     """One run's wide rows, without the run column."""
     return wide.where(F.col("run_id") == run_id).drop("run_id")
