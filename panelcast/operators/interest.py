@@ -221,6 +221,46 @@ def upsert_latest(
     )
 
 
+def delivered_terms(points: DataFrame, fetches: DataFrame, pairs: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Per (run_id, state, date): each term's largest value and whether the run delivered that term at all.
+
+    The flag tells a delivered null (which replaces a stored value) from a
+    term the run did not fetch (which leaves the stored value alone).
+    """
+    keys = term_columns(terms)
+    p = _term_points(points, fetches, terms, False)
+    wide = p.groupBy("run_id", "state", "date").agg(
+        *_pivot_max(F.col("value"), keys),
+        *[F.max(F.col("term") == k).alias(f"{k}__delivered") for k in keys],
+    )
+    return wide.join(pairs, "state").select(
+        "run_id", "date", *[F.col(k).cast("double").alias(k) for k in keys],
+        *[F.coalesce(F.col(f"{k}__delivered"), F.lit(False)).alias(f"{k}__delivered") for k in keys],
+        "state", "region",
+    )
+
+
+def merge_delivery(stored: DataFrame | None, delivery: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """The stored wide table after merging one delivery by area and week.
+
+    A term the delivery holds for an (area, week) replaces the stored value,
+    a delivered null included; other terms keep their stored value; weeks new
+    to an area are added. ``delivery`` comes from :func:`delivered_terms`.
+    """
+    keys = term_columns(terms)
+    new = delivery.select("state", "date", "region", *[F.col(k).alias(f"{k}__new") for k in keys],
+                          *[f"{k}__delivered" for k in keys])
+    if stored is None:
+        return new.select("date", *[F.col(f"{k}__new").alias(k) for k in keys], "state", "region")
+    merged = stored.join(new, ["state", "date"], "full_outer")
+    return merged.select(
+        "date",
+        *[F.when(F.coalesce(F.col(f"{k}__delivered"), F.lit(False)), F.col(f"{k}__new")).otherwise(F.col(k)).alias(k) for k in keys],
+        "state",
+        F.coalesce(new["region"], stored["region"]).alias("region"),
+    )
+
+
 def high_water_mark(table: DataFrame) -> DataFrame:
     """Latest stored date (null for an empty table) and the row count."""
     return table.agg(F.max("date").alias("mark"), F.count(F.lit(1)).alias("n_rows"))
@@ -235,7 +275,7 @@ def newer_than_mark(delivery: DataFrame, history: DataFrame, per_key: bool = Fal
     if per_key:
         marks = history.groupBy("state").agg(F.max("date").alias("mark"))
         joined = delivery.join(marks, "state", "left")
-        return joined.where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark")
+        return joined.where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).select(*delivery.columns)
     mark = history.agg(F.max("date")).scalar()
     return delivery.where(mark.isNull() | (F.col("date") > mark))
 

@@ -53,16 +53,37 @@ def filter_new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return intr.newer_than_mark(intr.run_table(wide, 1), intr.run_table(wide, 0))
 
 
-def upsert_interest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All deliveries merged: each area, term and week takes its latest delivered value."""
-    return intr.upsert_latest(
+def upsert_interest(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """All deliveries merged into the stored table in run order: each area, term and week keeps its latest value."""
+    dest = dest or fresh_dir(spark, "upsert")
+    out = upsert_interest_job(spark, source_dir, dest)
+    return sinks.read_published(spark, out["interest"])
+
+
+def upsert_interest_job(spark: SparkSession, source_dir: str, dest: str) -> dict:
+    """Merge every run's delivery, in run order, into the stored wide table at ``dest/interest``.
+
+    Each merge reads the current version and publishes a new one, so the
+    table being read is never overwritten and a failed merge leaves the
+    previous version current. The all-run deliveries are checkpointed once.
+    """
+    deliveries = common.materialize(intr.delivered_terms(
         tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir), common.pairs(spark, source_dir)
-    )
+    ))
+    path = f"{dest}/interest"
+    rows = 0
+    for run in run_ids(tables.trend_fetches(spark, source_dir)):
+        stored = sinks.read_published(spark, path)
+        merged = intr.merge_delivery(stored, intr.run_table(deliveries, run))
+        rows = sinks.publish(merged, path)
+    return {"interest": path, "rows": rows}
 
 
-def refresh_interest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly updates where each area keeps its own high-water mark."""
-    return common.refreshed_interest(spark, source_dir, per_key=True)
+def refresh_interest_per_key(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """Weekly updates applied to the stored table, each area keeping its own high-water mark."""
+    dest = dest or fresh_dir(spark, "interest_per_key")
+    out = update_interest(spark, source_dir, dest, per_key=True)
+    return spark.read.parquet(out["interest"])
 
 
 def refresh_interest_drop_partial(spark: SparkSession, source_dir: str) -> DataFrame:

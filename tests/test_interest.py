@@ -107,3 +107,19 @@ def test_gaps_report_missing_rows_and_nulls(spark):
     )
     got = {(r.date.day, r.cause) for r in intr.interest_gaps(t, ("flu",)).collect()}
     assert got == {(14, "no_row"), (21, "null_value")}
+
+
+def test_merge_delivery_rules(spark):
+    stored = spark.createDataFrame(
+        [(D(2024, 1, 7), 1.0, 2.0, "CT", 1)], "date timestamp_ntz, flu double, fever double, state string, region bigint"
+    )
+    pts = _points(spark, [
+        (5, "CT", "flu", D(2024, 1, 7), None, None),  # a delivered null replaces the stored 1.0
+        (5, "CT", "flu", D(2024, 1, 14), 7, None),  # a week new to the area is added
+    ])
+    fetches = _fetches(spark, [(5, 1, "flu")])
+    pairs = _pairs(spark, [(1, ["CT"])])
+    delivery = intr.run_table(intr.delivered_terms(pts, fetches, pairs, ("flu", "fever")), 1)
+    merged = intr.merge_delivery(stored, delivery, ("flu", "fever"))
+    got = sorted((r.date.day, r.flu, r.fever, r.region) for r in merged.collect())
+    assert got == [(7, None, 2.0, 1), (14, 7.0, None, 1)]
