@@ -47,3 +47,16 @@ def test_second_weekly_update_adds_no_interest_rows(spark, sf0001, scratch):
     assert set(first) == {"surveillance", "interest", "combined", "features", "predictions", "coefficients"}
     coefs = sinks.read_published(spark, f"{scratch}/backtest/coefficients")
     assert "Lag Window" in coefs.columns
+
+
+def test_empty_build_writes_full_schema(spark, sf0001, scratch):
+    from panelcast.operators import interest as intr
+    from panelcast.plans import common
+    from panelcast.plans.interest import build_interest_job
+
+    empty = intr.run_table(common.interest_by_run(spark, sf0001), 99)
+    out = build_interest_job(empty, scratch)
+    stored = spark.read.parquet(out["interest"])
+    assert stored.count() == 0 and stored.columns == empty.columns
+    header = spark.read.text(f"{scratch}/all_states").first().value
+    assert header.split(",") == empty.columns
