@@ -72,12 +72,12 @@ def season_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every model of the grid with its features and train and test sizes."""
-    return bt.model_grid(common.features(spark, source_dir))
+    return bt.model_grid(common.materialize(common.features(spark, source_dir)))
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every feature row's role under every cutoff."""
-    return bt.train_test_split(common.features(spark, source_dir))
+    return bt.train_test_split(common.materialize(common.features(spark, source_dir)))
 
 
 def _models(spark: SparkSession, source_dir: str, lags: str = "rows") -> tuple[DataFrame, DataFrame]:
@@ -89,7 +89,7 @@ def _models(spark: SparkSession, source_dir: str, lags: str = "rows") -> tuple[D
 
 def fit_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intercept and coefficient vector of every model of the grid."""
-    return bt.fit_models(common.features(spark, source_dir)).select(
+    return bt.fit_models(common.materialize(common.features(spark, source_dir))).select(
         "season_cutoff", "lag_rule", "intercept", "coefs", "n_train"
     )
 
