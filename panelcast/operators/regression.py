@@ -39,12 +39,14 @@ EIGEN_RTOL = 1e-12
 
 
 def _gram_rows(dim: int):
+    names = [f"d{k}" for k in range(dim)]
+
     def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, np.ndarray] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            dev = np.vstack(pdf["d"].to_numpy())
+            dev = pdf[names].to_numpy(dtype=float)
             aug = np.hstack([np.ones((dev.shape[0], 1)), dev])
             for season, idx in pdf.groupby("season").indices.items():
                 block = aug[idx]
@@ -60,16 +62,18 @@ def _gram_rows(dim: int):
 def season_moments(rows: DataFrame, columns: Sequence[str], season: str = "season") -> DataFrame:
     """Long rows ``(season, i, j, v)`` of per-season moments of ``columns``.
 
-    ``i = -1`` rows hold the season mean of column ``j``; the other rows hold
+    Rows with a missing value in ``columns`` are left out. ``i = -1`` rows
+    hold the season mean of column ``j``; the other rows hold
     the upper triangle of the Gram matrix of ``[1, deviations]`` (index 0 is
     the constant, so ``(0, 0)`` is the row count and ``(0, j)`` the summed
     deviations, which are zero up to rounding).
     """
     cols = list(columns)
+    rows = rows.na.drop(how="any", subset=cols)
     means = rows.groupBy(season).agg(*[F.avg(c).alias(f"m{k}") for k, c in enumerate(cols)])
     dev = rows.join(F.broadcast(means), season).select(
         F.col(season).cast("int").alias("season"),
-        F.array(*[(F.col(c) - F.col(f"m{k}")).cast("double") for k, c in enumerate(cols)]).alias("d"),
+        *[(F.col(c) - F.col(f"m{k}")).cast("double").alias(f"d{k}") for k, c in enumerate(cols)],
     )
     gram = (
         dev.mapInPandas(_gram_rows(len(cols)), MOMENT_SCHEMA)
