@@ -34,6 +34,18 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def require_success(responses: DataFrame) -> None:
+    """Fail with the source's message if any response failed (result not 1, or no record array).
+
+    The check runs on the executors: the first failed response raises its
+    message through ``raise_error``; nothing is collected.
+    """
+    failed = responses.where(~_ok(responses)).select(
+        F.raise_error(F.concat(F.lit("surveillance response failed: "), F.coalesce(F.col("message"), F.lit("no message"))))
+    )
+    failed.limit(1).collect()
+
+
 def records(responses: DataFrame) -> DataFrame:
     """One row per record of a successful response, raw fields untouched.
 

@@ -60,3 +60,12 @@ def test_empty_build_writes_full_schema(spark, sf0001, scratch):
     assert stored.count() == 0 and stored.columns == empty.columns
     header = spark.read.text(f"{scratch}/all_states").first().value
     assert header.split(",") == empty.columns
+
+
+def test_strict_load_fails_with_the_source_message(spark, sf0001, scratch):
+    responses = tables.responses(spark, sf0001)
+    with pytest.raises(Exception, match="surveillance response failed"):
+        load_surveillance_job(responses, scratch, strict=True)
+    assert sinks.read_published(spark, f"{scratch}/surveillance") is None
+    ok = responses.where("result = 1 AND epidata IS NOT NULL")
+    assert load_surveillance_job(ok, scratch, strict=True)["rows"]["surveillance"] > 0
