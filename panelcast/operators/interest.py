@@ -240,6 +240,27 @@ def delivered_terms(points: DataFrame, fetches: DataFrame, pairs: DataFrame, ter
     )
 
 
+def latest_deliveries(deliveries: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Several runs' deliveries folded into one: per area, week and term, the latest run that delivered it.
+
+    Merging the result once equals merging the runs one by one in run order.
+    ``max(struct(run_id, value))`` over the delivering runs picks the latest
+    run's value, a delivered null included.
+    """
+    keys = term_columns(terms)
+    latest = deliveries.groupBy("state", "date").agg(
+        F.max("region").alias("region"),
+        *[F.max(F.when(F.col(f"{k}__delivered"), F.struct(F.col("run_id"), F.col(k).alias("v")))).alias(f"{k}__latest")
+          for k in keys],
+    )
+    return latest.select(
+        "date",
+        *[F.col(f"{k}__latest").getField("v").alias(k) for k in keys],
+        *[F.col(f"{k}__latest").isNotNull().alias(f"{k}__delivered") for k in keys],
+        "state", "region",
+    )
+
+
 def merge_delivery(stored: DataFrame | None, delivery: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     """The stored wide table after merging one delivery by area and week.
 
@@ -248,16 +269,16 @@ def merge_delivery(stored: DataFrame | None, delivery: DataFrame, terms: Sequenc
     to an area are added. ``delivery`` comes from :func:`delivered_terms`.
     """
     keys = term_columns(terms)
-    new = delivery.select("state", "date", "region", *[F.col(k).alias(f"{k}__new") for k in keys],
-                          *[f"{k}__delivered" for k in keys])
+    new = delivery.select("state", "date", F.col("region").alias("region__new"),
+                          *[F.col(k).alias(f"{k}__new") for k in keys], *[f"{k}__delivered" for k in keys])
     if stored is None:
-        return new.select("date", *[F.col(f"{k}__new").alias(k) for k in keys], "state", "region")
+        return new.select("date", *[F.col(f"{k}__new").alias(k) for k in keys], "state", F.col("region__new").alias("region"))
     merged = stored.join(new, ["state", "date"], "full_outer")
     return merged.select(
         "date",
         *[F.when(F.coalesce(F.col(f"{k}__delivered"), F.lit(False)), F.col(f"{k}__new")).otherwise(F.col(k)).alias(k) for k in keys],
         "state",
-        F.coalesce(new["region"], stored["region"]).alias("region"),
+        F.coalesce(F.col("region__new"), F.col("region")).alias("region"),
     )
 
 

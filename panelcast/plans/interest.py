@@ -61,22 +61,21 @@ def upsert_interest(spark: SparkSession, source_dir: str, dest: str | None = Non
 
 
 def upsert_interest_job(spark: SparkSession, source_dir: str, dest: str) -> dict:
-    """Merge every run's delivery, in run order, into the stored wide table at ``dest/interest``.
-
-    Each merge reads the current version and publishes a new one, so the
-    table being read is never overwritten and a failed merge leaves the
-    previous version current. The all-run deliveries are checkpointed once.
+    """Merge the deliveries into the stored wide table at ``dest/interest`` by area and week.
+
+    Pending runs are folded first (per area, week and term, the latest run
+    that delivered it), which equals merging them one by one in run order, so
+    the stored table is read and replaced once. The merge reads the current
+    version and publishes a new one: the table being read is never
+    overwritten, a failed merge leaves the previous version current, and
+    merging the same deliveries again changes nothing.
     """
-    deliveries = common.materialize(intr.delivered_terms(
+    deliveries = intr.delivered_terms(
         tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir), common.pairs(spark, source_dir)
-    ))
+    )
     path = f"{dest}/interest"
-    rows = 0
-    for run in run_ids(tables.trend_fetches(spark, source_dir)):
-        stored = sinks.read_published(spark, path)
-        merged = intr.merge_delivery(stored, intr.run_table(deliveries, run))
-        rows = sinks.publish(merged, path)
-    return {"interest": path, "rows": rows}
+    merged = intr.merge_delivery(sinks.read_published(spark, path), intr.latest_deliveries(deliveries))
+    return {"interest": path, "rows": sinks.publish(merged, path)}
 
 
 def refresh_interest_per_key(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:

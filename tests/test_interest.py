@@ -123,3 +123,18 @@ def test_merge_delivery_rules(spark):
     merged = intr.merge_delivery(stored, delivery, ("flu", "fever"))
     got = sorted((r.date.day, r.flu, r.fever, r.region) for r in merged.collect())
     assert got == [(7, None, 2.0, 1), (14, 7.0, None, 1)]
+
+
+def test_folding_runs_equals_merging_them_in_order(spark, sf0001):
+    from panelcast.sources import tables
+
+    deliveries = intr.delivered_terms(
+        tables.trend_points(spark, sf0001), tables.trend_fetches(spark, sf0001), region_pairs(tables.region_states(spark, sf0001))
+    ).cache()
+    stored = None
+    for run in (0, 1, 2, 3):
+        stored = intr.merge_delivery(stored, intr.run_table(deliveries, run)).cache()
+    folded = intr.merge_delivery(None, intr.latest_deliveries(deliveries))
+    from compare import diff
+
+    assert diff(stored.collect(), folded.select(*stored.columns).collect()) is None
