@@ -127,7 +127,7 @@ def rule_label(lags: Sequence[int]) -> str:
 def _solver(rules: Sequence[Sequence[int]], lags: Sequence[int], terms: Sequence[str], dim: int):
     names = feature_columns(lags, terms)
 
-    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(key, pdf):
         cutoff = int(key[0])
         n, mean, scatter = _pooled(pdf, dim)
         out = []
