@@ -146,7 +146,9 @@ def build_interest_job(delivery: DataFrame, dest: str) -> dict:
     return {"interest": history, "rows_added": rows}
 
 
-def refresh_interest_job(delivery: DataFrame, dest: str, per_key: bool = False, export_all: bool = False) -> dict:
+def refresh_interest_job(
+    delivery: DataFrame, dest: str, per_key: bool = False, export_all: bool = False, export_by_state: bool = True
+) -> dict:
     """Weekly update: append the delivery's rows newer than the stored table's mark.
 
     Only a missing or empty history means there is none, and then the whole
@@ -162,7 +164,8 @@ def refresh_interest_job(delivery: DataFrame, dest: str, per_key: bool = False,
         return build_interest_job(delivery, dest)
     new_rows = intr.newer_than_mark(delivery, history, per_key=per_key)
     added = sinks.append(new_rows, history_path)
-    sinks.write_csv_by_key(delivery, f"{dest}/by_state")
+    if export_by_state:
+        sinks.write_csv_by_key(delivery, f"{dest}/by_state")
     if export_all:
         sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
     return {"interest": history_path, "rows_added": added}
@@ -177,13 +180,24 @@ def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bo
     """Apply every run's delivery in run order to the stored table at ``dest``.
 
     Re-applying a delivery adds nothing, so running this again with no new
-    deliveries leaves the table unchanged.
+    deliveries leaves the table unchanged. When several deliveries are
+    applied in one go, each area's CSV would be rewritten by every delivery
+    holding it and only the last one survives, so the per-area CSVs are
+    written once, from each area's latest delivery.
     """
     wide = common.materialize(common.interest_by_run(spark, source_dir))
-    added = 0
-    for run in run_ids(tables.trend_fetches(spark, source_dir)):
-        added += refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key)["rows_added"]
+    runs = run_ids(tables.trend_fetches(spark, source_dir))
     history = f"{dest}/interest"
+    added = 0
+    for run in runs:
+        if sinks.read_if_exists(spark, history) is None:
+            added += sinks.append(intr.run_table(wide, run), history)
+            sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
+        else:
+            added += refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export_by_state=False)["rows_added"]
+    latest = wide.groupBy("state").agg(F.max("run_id").alias("_last"))
+    newest = wide.join(latest, "state").where(F.col("run_id") == F.col("_last")).select(*[c for c in wide.columns if c != "run_id"])
+    sinks.write_csv_by_key(newest, f"{dest}/by_state")
     return {"interest": history, "rows_added": added, "rows": spark.read.parquet(history).count()}
 
 

@@ -69,3 +69,15 @@ def test_strict_load_fails_with_the_source_message(spark, sf0001, scratch):
     assert sinks.read_published(spark, f"{scratch}/surveillance") is None
     ok = responses.where("result = 1 AND epidata IS NOT NULL")
     assert load_surveillance_job(ok, scratch, strict=True)["rows"]["surveillance"] > 0
+
+
+def test_area_csvs_hold_each_area_latest_delivery(spark, sf0001, scratch):
+    from panelcast.plans import common
+    from panelcast.plans.interest import update_interest
+
+    update_interest(spark, sf0001, scratch)
+    wide = common.interest_by_run(spark, sf0001)
+    last = wide.groupBy("state").agg(F.max("run_id").alias("r"))
+    expected = wide.join(last, "state").where("run_id = r").groupBy("state").count()
+    written = spark.read.option("header", True).csv(f"{scratch}/by_state").groupBy("state").count()
+    assert sorted(expected.collect()) == sorted(written.collect())
