@@ -325,10 +325,10 @@ def interest_gaps(table: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     row that week; ``null_value``: the row exists but the term is null.
     """
     keys = term_columns(terms)
-    lo = table.agg(F.min("date")).scalar()
-    hi = table.agg(F.max("date")).scalar()
+    span = table.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     grid = table.select("state", "region").distinct().select(
-        "state", "region", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("date")
+        "state", "region",
+        F.explode(F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 7 DAYS"))).alias("date"),
     )
     rows = table.select("state", "region", "date", F.lit(True).alias("_present"), *keys)
     cells = grid.join(rows, ["state", "region", "date"], "left").select(

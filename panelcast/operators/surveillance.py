@@ -155,13 +155,13 @@ def gaps(surv: DataFrame, region_ids: DataFrame) -> DataFrame:
     """Region-weeks with no surveillance row, between the table's first and last week.
 
     ``region_ids`` has a ``region`` column; regions without any row report every
-    week. The week range is a pair of scalar subqueries, and each region's weeks
+    week. The week range is one scalar subquery, and each region's weeks
     come from ``sequence``, so the grid is generated per region, not joined.
     """
-    lo = surv.agg(F.min("week_start")).scalar()
-    hi = surv.agg(F.max("week_start")).scalar()
+    span = surv.agg(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
     weeks = region_ids.select("region").distinct().select(
-        "region", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_start")
+        "region",
+        F.explode(F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
     )
     return weeks.join(surv.select("region", "week_start"), ["region", "week_start"], "left_anti")
 

@@ -117,7 +117,7 @@ def delivery_scale_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def interest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area, term and week cells missing from the updated interest table."""
-    return intr.interest_gaps(common.refreshed_interest(spark, source_dir))
+    return intr.interest_gaps(common.materialize(common.refreshed_interest(spark, source_dir)))
 
 
 def export_interest_json(spark: SparkSession, source_dir: str) -> DataFrame:
