@@ -1,4 +1,4 @@
-"""Run a panelcast job from the command line, e.g. ``spark-submit -m panelcast weekly-update SRC DEST``.
+"""Run a panelcast job from the command line, e.g. ``python -m panelcast weekly-update SRC DEST``.
 
 The Spark session takes its settings from the environment (``spark-submit``
 options or ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to shared
