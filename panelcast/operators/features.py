@@ -70,8 +70,8 @@ def feature_table_calendar(means: DataFrame) -> DataFrame:
 def reference_grain_means(panel: DataFrame, controls: Sequence[str] = PANEL_CONTROLS) -> DataFrame:
     """Region-week means beside the two area-level controls, exact duplicates removed.
 
-    This is the grain the original pipeline produced: the controls vary by area,
-    so a region-week keeps one row per distinct control pair.
+    The controls vary by area, so a region-week keeps one row per distinct
+    control pair and regions with more areas weigh more in a fit.
     """
     return attach_region_avgs(panel).select("region", "week_start", *controls, *_means_columns()).distinct()
 
