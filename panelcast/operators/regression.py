@@ -30,7 +30,7 @@ MOMENT_SCHEMA = "season int, i int, j int, v double"
 
 MODEL_SCHEMA = (
     "season_cutoff int, lag_rule string, min_lag int, lags array<int>, feature_index array<int>, "
-    "features array<string>, intercept double, coefs array<double>, n_train bigint"
+    "features array<string>, intercept double, coefs array<double>, dense_coefs array<double>, n_train bigint"
 )
 
 # Relative eigenvalue floor below which a direction of the scatter matrix counts
@@ -139,12 +139,15 @@ def _solver(rules: Sequence[Sequence[int]], lags: Sequence[int], terms: Sequence
                 beta = min_norm_solve(scatter[np.ix_(idx, idx)], scatter[idx, y])
                 intercept = float(mean[y] - beta @ mean[idx])
                 coefs = [float(b) for b in beta]
+                dense = np.zeros(dim - 1)
+                dense[idx] = beta
+                dense_coefs = [float(b) for b in dense]
             else:
-                intercept, coefs = None, None
+                intercept, coefs, dense_coefs = None, None, None
             out.append({
                 "season_cutoff": cutoff, "lag_rule": rule_label(ks), "min_lag": ks[0], "lags": ks,
                 "feature_index": idx, "features": [names[i] for i in idx],
-                "intercept": intercept, "coefs": coefs, "n_train": int(round(n)),
+                "intercept": intercept, "coefs": coefs, "dense_coefs": dense_coefs, "n_train": int(round(n)),
             })
         return pd.DataFrame(out, columns=[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
 
@@ -182,13 +185,13 @@ def score(
 
     The model table has one row per cutoff and rule, so it is broadcast and the
     rows stream through a nested-loop join on ``season >= season_cutoff``
-    without a shuffle. The prediction is a native array expression.
+    without a shuffle. Each model carries a dense coefficient vector (zero for
+    features its rule leaves out), so the prediction is a plain sum of
+    products that stays inside generated code.
     """
-    x = F.array(*[F.col(c) for c in feature_columns(lags, terms)])
-    joined = rows.withColumn("_x", x).join(F.broadcast(models), F.col("season") >= F.col("season_cutoff"))
-    dot = F.aggregate(
-        F.zip_with("coefs", "feature_index", lambda c, i: c * F.element_at(F.col("_x"), i + 1)),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-    return joined.withColumn("predicted", F.col("intercept") + dot).drop("_x")
+    names = feature_columns(lags, terms)
+    joined = rows.join(F.broadcast(models), F.col("season") >= F.col("season_cutoff"))
+    dot = F.col("intercept")
+    for j, c in enumerate(names):
+        dot = dot + F.col("dense_coefs")[j] * F.col(c)
+    return joined.withColumn("predicted", dot)
