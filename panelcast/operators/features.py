@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.constants import LAGS, MEASURES, PANEL_CONTROLS, SYMPTOM_COLUMNS, avg_column, lag_column
 from panelcast.functions.calendar import season_of
 from panelcast.operators.panel import attach_region_avgs
+from panelcast.session import checkpoint_root
 
 
 def _means_columns(measures: Sequence[str] = MEASURES) -> list[str]:
@@ -125,11 +126,43 @@ def positional_lag_features(
     )
 
 
-def feature_table_reference_grain(panel: DataFrame, controls: Sequence[str] = PANEL_CONTROLS) -> DataFrame:
+# Largest number of rows one region may hold for its lags to be taken with a
+# single window task; larger regions use row positions instead.
+MAX_WINDOW_ROWS = 5_000_000
+
+
+def grouped_lag_features(
+    rows: DataFrame,
+    tie_order: Sequence[Column],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+    lags: Sequence[int] = LAGS,
+    terms: Sequence[str] = SYMPTOM_COLUMNS,
+) -> DataFrame:
+    """Row lags for tables with several rows per region and week, choosing the plan by size.
+
+    The largest region's row count (one small aggregate) decides: up to
+    ``max_window_rows`` a region fits one window task, so a single Window
+    operator is used; beyond it, :func:`positional_lag_features` spreads each
+    region over many tasks. ``rows`` should be materialised, since it is read
+    for the check and again for the lags.
+    """
+    largest = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is None or largest <= max_window_rows:
+        out = lag_features(rows, lags, terms, order=[F.col("week_start"), *tie_order])
+        cols = [lag_column(t, k) for k in lags for t in terms]
+        return out.select(*rows.columns, "season", *cols)
+    return positional_lag_features(rows, tie_order, lags, terms)
+
+
+def feature_table_reference_grain(
+    panel: DataFrame, controls: Sequence[str] = PANEL_CONTROLS, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """The modelling table at the reference grain: lags over rows ordered by week, then the controls."""
     base = reference_grain_means(panel, controls)
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
     ties = [F.col(c).asc_nulls_first() for c in controls]
-    out = complete_rows(positional_lag_features(base, ties))
+    out = complete_rows(grouped_lag_features(base, ties, max_window_rows))
     head = ["region", "week_start", *_means_columns(), "season"]
     lags = [lag_column(t, k) for k in LAGS for t in SYMPTOM_COLUMNS]
     return out.select(*head, *lags, *controls)

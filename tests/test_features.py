@@ -39,3 +39,13 @@ def test_reference_grain_lags_by_week_then_controls(spark):
     order = [F.col("week_start"), F.col("food_delivery").asc_nulls_first(), F.col("takeout").asc_nulls_first()]
     rows = feat.lag_features(base, order=order).orderBy("week_start", "food_delivery").collect()
     assert [r.flu_region_avg_lag1 for r in rows] == [None, 20.0, 20.0, 30.0, 30.0, 50.0]
+
+
+def test_positional_lags_equal_the_window(spark, sf0001):
+    from compare import diff
+    from panelcast.plans import common
+
+    panel = common.combined(spark, sf0001).cache()
+    window = feat.feature_table_reference_grain(panel).collect()
+    positional = feat.feature_table_reference_grain(panel, max_window_rows=0).collect()
+    assert len(window) > 0 and diff(window, positional) is None
