@@ -65,6 +65,6 @@ def materialize(df: DataFrame) -> DataFrame:
 def features(spark: SparkSession, source_dir: str, lags: str = "rows") -> DataFrame:
     """The modelling table: ``rows`` lags, ``calendar`` lags, or ``reference`` (the grain that keeps the area controls)."""
     if lags == "reference":
-        return feat.feature_table_reference_grain(combined(spark, source_dir))
+        return feat.feature_table_reference_grain(materialize(combined(spark, source_dir)))
     m = means(spark, source_dir)
     return feat.feature_table_calendar(m) if lags == "calendar" else feat.feature_table(m)
