@@ -14,6 +14,10 @@ from panelcast.sources import sinks, tables
 
 WIDE_ORDER = ["date", "region", "state"]
 
+_WIDE_SCHEMA = (
+    "date timestamp_ntz, " + ", ".join(f"{term_column(t)} double" for t in TERMS) + ", state string, region bigint"
+)
+
 
 def scan_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean long points: normalised terms, their run, one row per (fetch_id, date)."""
@@ -81,8 +85,8 @@ def upsert_interest_job(spark: SparkSession, source_dir: str, dest: str) -> dict
 def refresh_interest_per_key(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Weekly updates applied to the stored table, each area keeping its own high-water mark."""
     dest = dest or fresh_dir(spark, "interest_per_key")
-    out = update_interest(spark, source_dir, dest, per_key=True)
-    return spark.read.parquet(out["interest"])
+    update_interest(spark, source_dir, dest, per_key=True)
+    return stored_interest(spark, dest)
 
 
 def refresh_interest_drop_partial(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,29 +180,54 @@ def run_ids(fetches: DataFrame) -> list[int]:
     return [r["run_id"] for r in fetches.select("run_id").distinct().orderBy("run_id").collect()]
 
 
-def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bool = False) -> dict:
-    """Apply every run's delivery in run order to the stored table at ``dest``.
+def stored_interest(spark: SparkSession, dest: str) -> DataFrame:
+    """The stored wide interest table under ``dest``; empty with the full schema when nothing was stored."""
+    path = f"{dest}/interest"
+    if sinks.read_if_exists(spark, path) is None:
+        return spark.createDataFrame([], _WIDE_SCHEMA)
+    return spark.read.schema(_WIDE_SCHEMA).parquet(path)
+
 
-    Re-applying a delivery adds nothing, so running this again with no new
-    deliveries leaves the table unchanged. When several deliveries are
-    applied in one go, each area's CSV would be rewritten by every delivery
-    holding it and only the last one survives, so the per-area CSVs are
-    written once, from each area's latest delivery.
+def applied_runs(spark: SparkSession, dest: str) -> list[int]:
+    """Runs already applied to the stored table at ``dest``, from its small run log."""
+    log = sinks.read_if_exists(spark, f"{dest}/_applied_runs")
+    return [] if log is None else [r.run_id for r in log.select("run_id").distinct().collect()]
+
+
+def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bool = False) -> dict:
+    """Apply the deliveries of runs not applied yet, in run order, to the stored table at ``dest``.
+
+    A one-row-per-run log beside the table records applied runs, so a weekly
+    update aggregates only the new deliveries (the run filter reaches the
+    fetch side of the join). Re-applying a delivery adds nothing, so a run
+    whose log entry was lost is simply applied again. When several
+    deliveries are applied in one go, each area's CSV would be rewritten by
+    every delivery holding it and only the last one survives, so the
+    per-area CSVs are written once, from each area's latest delivery.
     """
-    wide = common.materialize(common.interest_by_run(spark, source_dir))
-    runs = run_ids(tables.trend_fetches(spark, source_dir))
+    done = set(applied_runs(spark, dest))
+    pending = [r for r in run_ids(tables.trend_fetches(spark, source_dir)) if r not in done]
     history = f"{dest}/interest"
     added = 0
-    for run in runs:
-        if sinks.read_if_exists(spark, history) is None:
-            added += sinks.append(intr.run_table(wide, run), history)
-            sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
-        else:
-            added += refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export_by_state=False)["rows_added"]
-    latest = wide.groupBy("state").agg(F.max("run_id").alias("_last"))
-    newest = wide.join(latest, "state").where(F.col("run_id") == F.col("_last")).select(*[c for c in wide.columns if c != "run_id"])
-    sinks.write_csv_by_key(newest, f"{dest}/by_state")
-    return {"interest": history, "rows_added": added, "rows": spark.read.parquet(history).count()}
+    if pending:
+        wide = common.materialize(common.interest_by_run(spark, source_dir).where(F.col("run_id").isin(pending)))
+        for run in pending:
+            if sinks.read_if_exists(spark, history) is None:
+                rows = sinks.append(intr.run_table(wide, run), history)
+                sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
+            else:
+                rows = refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export_by_state=False)["rows_added"]
+            added += rows
+            entry = spark.range(1).select(F.lit(run).alias("run_id"), F.lit(rows).cast("bigint").alias("rows_added"),
+                                          F.current_timestamp().alias("applied_at"))
+            entry.coalesce(1).write.mode("append").parquet(f"{dest}/_applied_runs")
+        latest = wide.groupBy("state").agg(F.max("run_id").alias("_last"))
+        newest = wide.join(latest, "state").where(F.col("run_id") == F.col("_last")).select(
+            *[c for c in wide.columns if c != "run_id"]
+        )
+        sinks.write_csv_by_key(newest, f"{dest}/by_state")
+    stored = sinks.read_if_exists(spark, history)
+    return {"interest": history, "rows_added": added, "rows": 0 if stored is None else stored.count()}
 
 
 def build_interest(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
@@ -212,8 +241,8 @@ def build_interest(spark: SparkSession, source_dir: str, dest: str | None = None
 def refresh_interest(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """The stored interest table after the full build and each weekly refresh, applied as jobs."""
     dest = dest or fresh_dir(spark, "interest")
-    out = update_interest(spark, source_dir, dest)
-    return spark.read.parquet(out["interest"])
+    update_interest(spark, source_dir, dest)
+    return stored_interest(spark, dest)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -81,3 +81,12 @@ def test_area_csvs_hold_each_area_latest_delivery(spark, sf0001, scratch):
     expected = wide.join(last, "state").where("run_id = r").groupBy("state").count()
     written = spark.read.option("header", True).csv(f"{scratch}/by_state").groupBy("state").count()
     assert sorted(expected.collect()) == sorted(written.collect())
+
+
+def test_update_applies_only_pending_runs(spark, sf0001, scratch):
+    from panelcast.plans.interest import applied_runs, update_interest
+
+    first = update_interest(spark, sf0001, scratch)
+    assert sorted(applied_runs(spark, scratch)) == [0, 1, 2, 3]
+    again = update_interest(spark, sf0001, scratch)
+    assert again["rows_added"] == 0 and again["rows"] == first["rows"]
