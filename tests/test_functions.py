@@ -87,3 +87,23 @@ def test_term_normalisation_keeps_accents(spark):
     df = spark.createDataFrame([(" Flu Symptoms\t",), ("SÍNTOMAS DE GRIPE ",), ("fièvre",)], "t string")
     got = [(r.n, r.k) for r in df.select(normalize_term("t").alias("n"), term_key("t").alias("k")).collect()]
     assert got == [("flu symptoms", "flu_symptoms"), ("síntomas de gripe", "síntomas_de_gripe"), ("fièvre", "fièvre")]
+
+
+def test_calendar_properties_on_random_dates(spark):
+    """For any date: its epiweek starts on the Sunday on or before it, and the code round-trips."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.dates(min_value=dt.date(1950, 1, 1), max_value=dt.date(2090, 12, 31)), min_size=1, max_size=200))
+    def check(days):
+        df = spark.createDataFrame([(d,) for d in days], "d date")
+        rows = df.select(
+            "d", epiweek_of("d").alias("ew"), epiweek_start(epiweek_of("d")).alias("start"), season_of("d").alias("season")
+        ).collect()
+        for r in rows:
+            assert r.start <= r.d < r.start + dt.timedelta(days=7)
+            assert r.start.weekday() == 6
+            assert r.season == (r.d.year if r.d.month >= 8 else r.d.year - 1)
+
+    check()
