@@ -38,3 +38,28 @@ def test_refresh_ignores_order_of_points(spark, sf0001, seed, parts):
     moved = points.orderBy(F.rand(seed)).repartition(parts)
     again = intr.apply_refreshes(intr.wide_by_run(moved, fetches, pairs)).collect()
     assert diff(base, again) is None
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 3), st.sampled_from(["CT", "NJ", "NY"]), st.integers(0, 12), st.floats(0, 100)),
+        min_size=1, max_size=40,
+    )
+)
+def test_closed_form_refresh_equals_sequential_runs(spark, rows):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 7)
+    data = {(r, s, w): v for r, s, w, v in rows}  # one row per run, area and week
+    wide = spark.createDataFrame(
+        [(r, base + dt.timedelta(weeks=w), v, s, 1) for (r, s, w), v in data.items()],
+        "run_id int, date timestamp_ntz, flu double, state string, region bigint",
+    )
+    for per_key in (False, True):
+        table = None
+        for run in sorted({r for r, _, _ in data}):
+            delivery = intr.run_table(wide, run)
+            table = delivery if table is None else table.unionByName(intr.newer_than_mark(delivery, table, per_key=per_key))
+            table = table.cache()
+        assert diff(intr.apply_refreshes(wide, per_key=per_key).collect(), table.collect()) is None
