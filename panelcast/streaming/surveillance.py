@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import surveillance as surv
-from panelcast.session import fresh_dir
+from panelcast.session import checkpoint_root, fresh_dir
 from panelcast.streaming.common import landed_stream, run_available
 
 ORDER = ["k_issue", "k_requested", "k_response"]
@@ -75,8 +75,6 @@ def surveillance_stream(spark: SparkSession, landing: str, dest: str, checkpoint
 
 def load_surveillance_stream(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Run the streaming surveillance load over the responses of ``source_dir`` and return the table."""
-    from panelcast.session import checkpoint_root
-
     checkpoint_root(spark)
     work = dest or fresh_dir(spark, "surveillance_stream")
     table = surveillance_stream(spark, source_dir, work, f"{work}/_checkpoint")
