@@ -138,3 +138,13 @@ def test_folding_runs_equals_merging_them_in_order(spark, sf0001):
     from compare import diff
 
     assert diff(stored.collect(), folded.select(*stored.columns).collect()) is None
+
+
+def test_term_variants_on_made_up_spellings(spark):
+    vocab = spark.createDataFrame([("flu", "symptom", "en", dt.date(2020, 1, 1)), ("fièvre", "symptom", "fr", dt.date(2020, 1, 1))],
+                                  "term string, category string, lang string, added_on date")
+    fetches = spark.createDataFrame(
+        [(1, "flu"), (2, " Flu"), (3, " Flu"), (4, "FIÈVRE\t"), (5, "fièvre"), (6, "sneeze")], "fetch_id bigint, term string"
+    )
+    got = sorted(tuple(r) for r in intr.term_variants(fetches, vocab).collect())
+    assert got == [(" Flu", "flu", True, 2), ("FIÈVRE\t", "fièvre", True, 1), ("sneeze", "sneeze", False, 1)]
