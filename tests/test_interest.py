@@ -148,3 +148,13 @@ def test_term_variants_on_made_up_spellings(spark):
     )
     got = sorted(tuple(r) for r in intr.term_variants(fetches, vocab).collect())
     assert got == [(" Flu", "flu", True, 2), ("FIÈVRE\t", "fièvre", True, 1), ("sneeze", "sneeze", False, 1)]
+
+
+def test_fetch_outcomes_counts_late_fetches(spark):
+    rows = [
+        (1, 0, "CT", "ok", D(2025, 3, 3, 2)), (2, 0, "NJ", "ok", D(2025, 3, 11, 9)),  # the second ran after run 1 began
+        (3, 0, "NJ", "error", D(2025, 3, 3, 5)), (4, 1, "CT", "ok", D(2025, 3, 10, 2)), (5, 1, "CT", "ok", D(2025, 3, 20, 1)),
+    ]
+    fetches = spark.createDataFrame(rows, "fetch_id bigint, run_id int, state string, status string, requested_at timestamp_ntz")
+    got = sorted(tuple(r) for r in intr.fetch_outcomes(fetches).collect())
+    assert got == [(0, "error", 1, 1, 0), (0, "ok", 2, 2, 1), (1, "ok", 2, 1, 0)]
