@@ -158,3 +158,15 @@ def test_fetch_outcomes_counts_late_fetches(spark):
     fetches = spark.createDataFrame(rows, "fetch_id bigint, run_id int, state string, status string, requested_at timestamp_ntz")
     got = sorted(tuple(r) for r in intr.fetch_outcomes(fetches).collect())
     assert got == [(0, "error", 1, 1, 0), (0, "ok", 2, 2, 1), (1, "ok", 2, 1, 0)]
+
+
+def test_region_map_findings(spark):
+    from panelcast.operators.regions import region_map_issues
+
+    regions = spark.createDataFrame([(1, ["CT", "CT", "NJ"]), (2, []), (3, ["NJ"])], "region_id bigint, states array<string>")
+    fetched = spark.createDataFrame([("CT",), ("ZZ",), ("ZZ",)], "state string")
+    got = sorted((r.issue, r.region_id or 0, r.state or "") for r in region_map_issues(regions, fetched).collect())
+    assert got == [
+        ("empty_region", 2, ""), ("in_several_regions", 1, "NJ"), ("in_several_regions", 3, "NJ"),
+        ("listed_twice", 1, "CT"), ("unmapped_area", 0, "ZZ"),
+    ]
