@@ -31,3 +31,17 @@ def test_built_table_ignores_order_copies_and_term_spelling(spark, sf0001):
     noisy = respelled.unionByName(points.sample(0.2, seed=5)).orderBy(F.rand(11)).repartition(7)
     again = intr.run_table(intr.wide_by_run(noisy, fetches, pairs), 0).collect()
     assert diff(again, base) is None
+
+
+def test_empty_record_list_is_not_a_failure(spark):
+    from panelcast.sources.tables import RESPONSES_SCHEMA
+    import datetime as dt
+
+    at = dt.datetime(2025, 3, 3, 3)
+    responses = spark.createDataFrame(
+        [(1, 0, at, "hhs1", 202001, 999999, 1, "success", []), (2, 0, at, "hhs2", 202001, 999999, 1, "success", None),
+         (3, 0, at, "nat", 202001, 999999, -2, "no results", None)],
+        RESPONSES_SCHEMA,
+    )
+    assert sorted(r.response_id for r in surv.failed_responses(responses).collect()) == [2, 3]
+    assert surv.records(responses).count() == 0
