@@ -74,7 +74,9 @@ def plan_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2,
     filler = open_.groupBy("source").agg(F.max(F.struct("size", "hash", "doc_id")).alias("best")).select(F.col("source").alias("t"), F.col("best.doc_id").alias("filler"))
     cut = cut.join(filler, F.col("s").eqNullSafe(F.col("t")), "left").select("s", "last", "filler")
     plan = plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left")
-    return plan.select("source", "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last"), "filler")
+    part = F.col("more") >= 1  # less than a word is nothing to take
+    last, filler = F.when(part, F.col("last")).otherwise(-1), F.when(part, F.col("filler"))
+    return plan.select("source", "source_size", "target", "whole", F.coalesce(last, F.lit(-1)).alias("last"), filler.alias("filler"))
 
 
 def draw(seed: int) -> Column:

@@ -1,8 +1,8 @@
 """Lines that recur across documents, found with a log-template tree of fixed depth.
 
 A line's leaf is its number of tokens and its first three tokens, with tokens
-that hold a digit, an address or a link read as a variable field. Equal lines in
-one leaf form a template. If nearly all fields of a leaf agree over all its
+that hold a digit, an address or a link read as a variable field (unless most
+of the line is such). Equal lines in one leaf form a template. If nearly all fields of a leaf agree over all its
 lines, the leaf itself is the template and the fields that differ are variable.
 
 A template recurs when it stands in several documents. All but the smallest
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
-from panelcast.llm.words import mix, slices, words_of
+from panelcast.llm.words import mix, slices, sums, words_of
 
 DEPTH, FIELDS = 3, 16
 VARIABLE = r"[0-9]|@|://|^www\."
@@ -35,10 +35,9 @@ def _lines(least_words: int):
                 lists = pc.split_pattern(pc.fill_null(part["text"].cast(pa.large_string()), ""), "\n")
                 starts = lists.offsets.to_numpy()
                 words = words_of(lists.flatten())
-                hashed = words.hashes()
-                variable = pc.match_substring_regex(words.vocabulary, VARIABLE).to_numpy(zero_copy_only=False)
-                hashed[variable] = 0
-                token, owner, n = hashed[words.codes], words.owners, words.counts
+                variable = pc.match_substring_regex(words.vocabulary, VARIABLE).to_numpy(zero_copy_only=False)[words.codes]
+                token, owner, n = words.hashes()[words.codes], words.owners, words.counts
+                token[variable & (2 * sums(variable.astype(np.int64), words.starts) <= n)[owner]] = 0
                 place = np.arange(len(token)) - words.starts[owner]
                 leaf = mix(n.astype(np.uint64))
                 for k in range(DEPTH):
