@@ -10,11 +10,14 @@ without expanding what lies before it. Shards are rows of a Parquet table.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,11 +30,20 @@ KEPT_WORDS = 1_000_000
 PASS_RULES, PASSES, LEAST_COUNT = 2000, 8, 16
 
 SHARDS = (
-    "part int, shard int, n_ids bigint, doc_ids array<bigint>, doc_symbols array<int>, doc_tokens array<int>, "
+    "part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_symbols array<int>, doc_tokens array<int>, "
     "first_rule int, rules binary, rule_lengths binary, symbols binary"
 )
 
 
+class _Letters(dict):
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        found = self[letter] = "".join(piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(letter))
+        return found
+
+
 class WordTokenizer:
     """Encodes texts word by word with a tokenizer that drops white space; words are encoded once."""
 
@@ -40,24 +52,48 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self._encode
         if ids(" a\n\tb ") != ids("a") + ids("b"):
             raise ValueError("this tokenizer keeps white space; words can't be encoded alone")
+        #: Ways to have fewer different words, where they don't change the ids.
+        self.folds_case = ids("AbC") == ids("abc")
+        self.cuts_stops = ids("ab, cd.") == ids("ab , cd .")
+        #: A letter as the merge model sees it; a word of letters is one piece, so the model can take it as it is.
+        self.letters = _Letters(self.tokenizer.pre_tokenizer)
+        self.plain_words = self.folds_case and all(ids(w) == self._merge(w) for w in ("thereafter", "\u00e9t\u00e9", "\u0436\u0443\u043a"))
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _merge(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, word)))]
+
+    def _learn(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            low = word.lower()
+            if self.plain_words and low.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+                self.known[word] = array("I", self._merge(low)).tobytes()
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
-        words = words_of(texts)
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()  # names of special tokens are told by their case
+        if self.cuts_stops:
+            texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])(\s|$)", r"\1 \2\3")
+        words = words_of(texts, lower=self.folds_case and not special)
         names = words.vocabulary.to_pylist()
+        if not len(words.codes):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = [w for w in names if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        self._learn([w for w in names if w not in self.known])
         each = [self.known[w] for w in names]
         lengths = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        if not len(words.codes):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         return gather(np.frombuffer(b"".join(each), np.uint32), lengths, words.codes), sums(lengths[words.codes], words.starts)
 
 
@@ -84,7 +120,7 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True]))) if len(ordered) else np.zeros(1, int)
         counts = np.diff(edges)
         often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = often[np.argsort(-counts[often], kind="stable")]
+        often = often[np.argsort(-counts[often], kind="stable")][: 4 * PASS_RULES]
         starts, ends, chosen = set(), set(), []
         for pair in ordered[edges[often]].tolist():
             a, b = pair >> 32, pair & 0xFFFFFFFF
@@ -168,23 +204,24 @@ def write_token_files(docs: DataFrame, content: str, path: str, end_id: int) ->
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, shard = _tokenizer(sent.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = _tokenizer(sent.value), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
         for batch in batches:
             for rows in slices(batch):
                 ids, counts = tokenizer.encode_all(rows["text"])
                 held.append((rows["doc_id"].to_pylist(), np.insert(ids, np.cumsum(counts), end_id), counts + 1))
                 if sum(len(h[1]) for h in held) >= SHARD_IDS:
-                    yield _shard(part, shard, held)
-                    held, shard = [], shard + 1
+                    yield _shard(part, start, held)
+                    start += sum(len(h[1]) for h in held)
+                    held = []
         if held:
-            yield _shard(part, shard, held)
+            yield _shard(part, start, held)
 
     ordered = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, SHARDS).write.parquet(path)
 
 
-def _shard(part: int, shard: int, held: list) -> pa.RecordBatch:
+def _shard(part: int, start: int, held: list) -> pa.RecordBatch:
     doc_ids = [d for h in held for d in h[0]]
     ids, counts = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
     last = np.zeros(len(ids), bool)
@@ -192,11 +229,11 @@ def _shard(part: int, shard: int, held: list) -> pa.RecordBatch:
     symbols, last, first, rules = compress(ids, last)
     ends = np.flatnonzero(last) + 1
     row = {
-        "part": part, "shard": shard, "n_ids": len(ids), "doc_ids": doc_ids, "doc_symbols": np.diff(ends, prepend=0).tolist(),
+        "part": part, "start": start, "n_ids": len(ids), "doc_ids": doc_ids, "doc_symbols": np.diff(ends, prepend=0).tolist(),
         "doc_tokens": counts.tolist(), "first_rule": first, "rules": rules.tobytes(),
         "rule_lengths": rule_lengths(first, rules).tobytes(), "symbols": symbols.tobytes(),
     }
-    types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), *[pa.binary()] * 3]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), *[pa.binary()] * 3]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
 
@@ -207,11 +244,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     unsigned 32-bit integers.
     """
     shards = spark.read.schema(SHARDS).parquet(path)
-    sizes = shards.select("part", "shard", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
-    begins = sizes.withColumn("inside", inside).join(parts, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("begin"))
+    # One row of two numbers for each task that wrote, so this side stays small.
+    shards = shards.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,10 +257,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 symbols = shard.symbols.tolist()
                 ids = [b"".join(map(shard.expand, symbols[a:b])) for a, b in zip([0, *stops], stops)]
                 counts = np.array([len(i) // 4 for i in ids])
-                n = len(ids)
-                columns = [pa.array([row["part"]] * n, pa.int32()), pa.array([row["shard"]] * n, pa.int32()), pa.array(row["doc_ids"], pa.int64()), pa.array(np.cumsum(counts) - counts), pa.array(counts), pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "shard", "doc_id", "own", "n_tokens", "ids"])
-
-    read = shards.mapInArrow(run, "part int, shard int, doc_id bigint, own bigint, n_tokens bigint, ids binary")
-    return read.join(begins, ["part", "shard"]).select("doc_id", (F.col("begin") + F.col("own")).alias("start"), "n_tokens", "ids")
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + np.cumsum(counts) - counts), pa.array(counts), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
+    return shards.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
