@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Characters stripped from both ends of a term: space, tab, newline, carriage
-# return, form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\x0b"
+# Characters stripped from both ends of a term: all that Unicode calls white space.
+WHITE_SPACE = (
+    "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_term(term) -> Column:

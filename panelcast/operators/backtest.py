@@ -109,7 +109,8 @@ def model_r2(predictions: DataFrame) -> DataFrame:
     stats = predictions.groupBy("season_cutoff", "lag_rule").agg(
         n.alias("n_test"),
         F.sum("sq_error").alias("sse"),
-        (F.var_pop("actual") * n).alias("sst"),
+        # Merged variances of a constant target keep rounding noise; its extremes don't.
+        F.when(F.min("actual") == F.max("actual"), 0.0).otherwise(F.var_pop("actual") * n).alias("sst"),
     )
     return stats.select(
         "season_cutoff", "lag_rule", "n_test", "sse",

@@ -45,12 +45,12 @@ def with_run_and_term(points: DataFrame, fetches: DataFrame, normalize=term_key)
 def scan_points(points: DataFrame, fetches: DataFrame) -> DataFrame:
     """Clean long points: normalised term key, run, one row per (fetch_id, date).
 
-    Landed copies are exact, so any representative of a (fetch_id, date) will do.
+    Landed copies are exact, so equal rows are copies; hashing whole rows needs no sort.
     """
     return (
         with_run_and_term(points, fetches)
-        .dropDuplicates(["fetch_id", "date"])
         .select("fetch_id", "run_id", "state", "term", "date", "value", "is_partial")
+        .distinct()
     )
 
 
@@ -201,26 +201,6 @@ def apply_refreshes(wide: DataFrame, per_key: bool = False, run_latest: DataFram
     return kept.select(*[c for c in wide.columns if c != "run_id"])
 
 
-def upsert_latest(
-    points: DataFrame, fetches: DataFrame, pairs: DataFrame, terms: Sequence[str] = TERMS
-) -> DataFrame:
-    """Every delivery merged: each (state, term, date) takes the value of the highest run delivering it.
-
-    ``max(struct(run_id, value))`` picks the highest run and, within it, the
-    largest value, keeping a null when that run delivered only nulls. The
-    result does not depend on the order runs are merged in.
-    """
-    keys = term_columns(terms)
-    best = (
-        _term_points(points, fetches, terms, False)
-        .groupBy("state", "date")
-        .agg(*_pivot_max(F.struct("run_id", "value"), keys))
-    )
-    return best.join(pairs, "state").select(
-        "date", *[F.col(f"{k}.value").cast("double").alias(k) for k in keys], "state", "region"
-    )
-
-
 def delivered_terms(points: DataFrame, fetches: DataFrame, pairs: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     """Per (run_id, state, date): each term's largest value and whether the run delivered that term at all.
 

@@ -33,9 +33,11 @@ MODEL_SCHEMA = (
     "features array<string>, intercept double, coefs array<double>, dense_coefs array<double>, n_train bigint"
 )
 
-# Relative eigenvalue floor below which a direction of the scatter matrix counts
+# Relative eigenvalue floor below which a direction of the correlation matrix counts
 # as null: the fit then returns the minimum-norm coefficients.
 EIGEN_RTOL = 1e-12
+# A column whose spread is under this share of its mean is constant up to rounding.
+CONSTANT_RTOL = 1e-13
 
 
 def _gram_rows(dim: int):
@@ -112,12 +114,24 @@ def _pooled(pdf: pd.DataFrame, dim: int) -> tuple[float, np.ndarray, np.ndarray]
     return n_tot, mean, scatter
 
 
-def min_norm_solve(sxx: np.ndarray, sxy: np.ndarray, rtol: float = EIGEN_RTOL) -> np.ndarray:
-    """Minimum-norm solution of ``sxx b = sxy`` for a symmetric positive semi-definite ``sxx``."""
-    w, v = np.linalg.eigh(sxx)
-    keep = w > rtol * max(float(w.max()), 0.0) if w.size else w > 0
-    inv = np.where(keep, 1.0 / np.where(keep, w, 1.0), 0.0)
-    return v @ (inv * (v.T @ sxy))
+def min_norm_solve(sxx: np.ndarray, sxy: np.ndarray, least: np.ndarray | float = 0.0, rtol: float = EIGEN_RTOL) -> np.ndarray:
+    """Solution of ``sxx b = sxy`` for a symmetric positive semi-definite ``sxx``; the shortest one if there are many.
+
+    Rank is judged on columns scaled to unit variance, so that a column of small
+    spread counts as much as any other. Columns whose own entry in ``sxx`` is at
+    most ``least`` are constant.
+    """
+    own = np.diag(sxx)
+    varies = own > least
+    scale = np.where(varies, np.sqrt(np.where(varies, own, 1.0)), 1.0)
+    w, v = np.linalg.eigh(np.where(np.outer(varies, varies), sxx, 0.0) / np.outer(scale, scale))
+    keep = w > rtol * max(float(w.max(initial=0.0)), 0.0)
+    target = np.where(varies, sxy, 0.0) / scale
+    beta = (v[:, keep] @ ((v[:, keep].T @ target) / w[keep])) / scale
+    if not keep.all():  # take out what lies along the directions that change no prediction
+        free, _ = np.linalg.qr(v[:, ~keep] / scale[:, None])
+        beta = beta - free @ (free.T @ beta)
+    return beta
 
 
 def rule_label(lags: Sequence[int]) -> str:
@@ -136,7 +150,7 @@ def _solver(rules: Sequence[Sequence[int]], lags: Sequence[int], terms: Sequence
             idx = [lags.index(k) * len(terms) + t for k in ks for t in range(len(terms))]
             y = dim - 1
             if n > 0:
-                beta = min_norm_solve(scatter[np.ix_(idx, idx)], scatter[idx, y])
+                beta = min_norm_solve(scatter[np.ix_(idx, idx)], scatter[idx, y], n * (CONSTANT_RTOL * mean[idx]) ** 2)
                 intercept = float(mean[y] - beta @ mean[idx])
                 coefs = [float(b) for b in beta]
                 dense = np.zeros(dim - 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.constants import FIRST_EPIWEEK, LAST_EPIWEEK
 from panelcast.functions.calendar import epiweek_start, epiweek_valid
 
-REGION_CODE = r"^hhs([0-9]+)$"
+REGION_CODE = r"^hhs([0-9]+)\z"
 
 RECORD_FIELDS = (
     "release_date", "region", "issue", "epiweek", "lag",

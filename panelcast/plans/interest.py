@@ -140,10 +140,13 @@ def build_interest_job(delivery: DataFrame, dest: str) -> dict:
     Writes ``dest/interest`` (Parquet history), ``dest/by_state`` (one CSV
     folder per area with a header) and ``dest/all_states`` (one CSV table
     sorted by date, region and state). An empty delivery writes empty outputs
-    with the full schema.
+    with the full schema. Weeks of an area that are stored already are left
+    alone, so a build may be run again, also after a failed export.
     """
     history = f"{dest}/interest"
-    rows = sinks.append(delivery, history)
+    before = sinks.read_if_exists(delivery.sparkSession, history)
+    new = delivery if before is None else delivery.join(before.select("state", "date"), ["state", "date"], "left_anti").select(*delivery.columns)
+    rows = sinks.append(new, history)
     stored = delivery.sparkSession.read.parquet(history)
     sinks.write_csv_by_key(stored, f"{dest}/by_state")
     sinks.write_sorted_csv(stored, f"{dest}/all_states", WIDE_ORDER)
@@ -151,15 +154,15 @@ def build_interest_job(delivery: DataFrame, dest: str) -> dict:
 
 
 def refresh_interest_job(
-    delivery: DataFrame, dest: str, per_key: bool = False, export_all: bool = False, export_by_state: bool = True
+    delivery: DataFrame, dest: str, per_key: bool = False, export: bool = True
 ) -> dict:
     """Weekly update: append the delivery's rows newer than the stored table's mark.
 
     Only a missing or empty history means there is none, and then the whole
     delivery is the first build. The history is only ever appended to, never
     replaced while it is read. The per-area CSVs are rewritten with the
-    delivery's whole series, as the fetch returns it. ``export_all`` also
-    rewrites the all-area CSV, which costs a full pass over the history.
+    delivery's whole series, as the fetch returns it, and the all-area CSV from
+    the history. A caller that applies several deliveries may export once itself.
     """
     spark = delivery.sparkSession
     history_path = f"{dest}/interest"
@@ -168,9 +171,8 @@ def refresh_interest_job(
         return build_interest_job(delivery, dest)
     new_rows = intr.newer_than_mark(delivery, history, per_key=per_key)
     added = sinks.append(new_rows, history_path)
-    if export_by_state:
+    if export:
         sinks.write_csv_by_key(delivery, f"{dest}/by_state")
-    if export_all:
         sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
     return {"interest": history_path, "rows_added": added}
 
@@ -194,6 +196,17 @@ def applied_runs(spark: SparkSession, dest: str) -> list[int]:
     return [] if log is None else [r.run_id for r in log.select("run_id").distinct().collect()]
 
 
+def delivered_runs(points: DataFrame, fetches: DataFrame) -> list[int]:
+    """The leading weekly runs of which every successful fetch has landed its points.
+
+    Points may land after their fetch rows. Applying a run in part, or a later
+    run first, would move the mark past weeks that are still to come.
+    """
+    missing = fetches.where("status = 'ok'").join(points.select("fetch_id").distinct(), "fetch_id", "left_anti")
+    open_run = missing.agg(F.min("run_id")).first()[0]
+    return [r for r in run_ids(fetches) if open_run is None or r < open_run]
+
+
 def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bool = False) -> dict:
     """Apply the deliveries of runs not applied yet, in run order, to the stored table at ``dest``.
 
@@ -203,10 +216,12 @@ def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bo
     whose log entry was lost is simply applied again. When several
     deliveries are applied in one go, each area's CSV would be rewritten by
     every delivery holding it and only the last one survives, so the
-    per-area CSVs are written once, from each area's latest delivery.
+    per-area CSVs are written once, from each area's latest delivery. The
+    all-area CSV is rewritten from the history.
     """
     done = set(applied_runs(spark, dest))
-    pending = [r for r in run_ids(tables.trend_fetches(spark, source_dir)) if r not in done]
+    complete = delivered_runs(tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir))
+    pending = [r for r in complete if r not in done]
     history = f"{dest}/interest"
     added = 0
     if pending:
@@ -214,9 +229,8 @@ def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bo
         for run in pending:
             if sinks.read_if_exists(spark, history) is None:
                 rows = sinks.append(intr.run_table(wide, run), history)
-                sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
             else:
-                rows = refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export_by_state=False)["rows_added"]
+                rows = refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export=False)["rows_added"]
             added += rows
             entry = spark.range(1).select(F.lit(run).alias("run_id"), F.lit(rows).cast("bigint").alias("rows_added"),
                                           F.current_timestamp().alias("applied_at"))
@@ -226,6 +240,7 @@ def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bo
             *[c for c in wide.columns if c != "run_id"]
         )
         sinks.write_csv_by_key(newest, f"{dest}/by_state")
+        sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
     stored = sinks.read_if_exists(spark, history)
     return {"interest": history, "rows_added": added, "rows": 0 if stored is None else stored.count()}
 

@@ -46,6 +46,9 @@ def test_positional_lags_equal_the_window(spark, sf0001):
     from panelcast.plans import common
 
     panel = common.combined(spark, sf0001).cache()
-    window = feat.feature_table_reference_grain(panel).collect()
-    positional = feat.feature_table_reference_grain(panel, max_window_rows=0).collect()
+    positional = feat.feature_table_reference_grain(panel)
+    ties = [F.col(c).asc_nulls_first() for c in feat.PANEL_CONTROLS]
+    window = feat.lag_features(feat.reference_grain_means(panel), order=[F.col("week_start"), *ties])
+    window = feat.complete_rows(window).select(*positional.columns).collect()
+    positional = positional.collect()
     assert len(window) > 0 and diff(window, positional) is None

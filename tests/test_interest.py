@@ -97,7 +97,7 @@ def test_upsert_takes_highest_run_and_keeps_its_null(spark):
     ])
     fetches = _fetches(spark, [(1, 0), (2, 1)])
     pairs = _pairs(spark, [(1, ["CT"])])
-    got = {(r.date.day, r.flu) for r in intr.upsert_latest(pts, fetches, pairs, ("flu",)).collect()}
+    got = {(r.date.day, r.flu) for r in intr.latest_deliveries(intr.delivered_terms(pts, fetches, pairs, ("flu",)), ("flu",)).collect()}
     assert got == {(7, None), (14, 4.0)}
 
 

@@ -90,3 +90,28 @@ def test_update_applies_only_pending_runs(spark, sf0001, scratch):
     assert sorted(applied_runs(spark, scratch)) == [0, 1, 2, 3]
     again = update_interest(spark, sf0001, scratch)
     assert again["rows_added"] == 0 and again["rows"] == first["rows"]
+
+
+def test_points_that_land_after_their_fetches_are_not_lost(spark, sf0001, scratch):
+    from panelcast.plans.interest import applied_runs, update_interest
+
+    late = tables.trend_fetches(spark, sf0001).where("run_id = 2").select("fetch_id")
+    points = tables.trend_points(spark, sf0001)
+    for name in ("trend_fetches", "region_states"):
+        tables.load(spark, sf0001, name).write.parquet(f"{scratch}/in/{name}.parquet")
+    points.join(late, "fetch_id", "left_anti").write.parquet(f"{scratch}/in/trend_points.parquet")
+    update_interest(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(applied_runs(spark, f"{scratch}/out")) == [0, 1]
+    points.join(late, "fetch_id").write.mode("append").parquet(f"{scratch}/in/trend_points.parquet")
+    got = update_interest(spark, f"{scratch}/in", f"{scratch}/out")
+    assert got["rows"] == update_interest(spark, sf0001, f"{scratch}/whole")["rows"]
+    written = spark.read.option("header", True).csv(f"{scratch}/out/all_states")
+    assert written.count() == got["rows"]
+
+
+def test_building_twice_keeps_one_row_per_area_and_week(spark, sf0001, scratch):
+    from panelcast.plans.interest import build_interest
+
+    first = build_interest(spark, sf0001, scratch).count()
+    again = build_interest(spark, sf0001, scratch)
+    assert again.count() == first == again.select("state", "date").distinct().count()

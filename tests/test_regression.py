@@ -96,3 +96,20 @@ def test_cutoffs_need_two_seasons(spark):
     two = spark.createDataFrame([(2020,), (2022,)], "season int")
     assert bt.season_cutoffs(one).count() == 0
     assert [r.season_cutoff for r in bt.season_cutoffs(two).orderBy("season_cutoff").collect()] == [2021, 2022]
+
+
+def test_small_spread_keeps_its_slope_and_constants_get_none():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.normal(0, 30, 400), rng.normal(0, 1e-5, 400), np.full(400, 7.0)])
+    y = 2 * x[:, 0] + 3e5 * x[:, 1]
+    xc, yc = x - x.mean(0), y - y.mean()
+    assert np.allclose(min_norm_solve(xc.T @ xc, xc.T @ yc), [2, 3e5, 0], rtol=1e-6)
+
+
+def test_constant_target_and_series(spark):
+    from panelcast.operators.backtest import model_r2
+    from panelcast.operators.reports import _pearson
+
+    rows = spark.range(101).repartition(4).selectExpr("2020 season_cutoff", "'lag1' lag_rule", "7.1D actual", "double(id) x", "0.25D sq_error")
+    assert model_r2(rows).first().r2 == 0
+    assert rows.agg(_pearson("x", "actual")).first()[0] is None
