@@ -26,7 +26,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # All characters with the Unicode property White_Space.
 SPACE = r"\x{9}-\x{d} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-KEPT_SPANS = 1_000_000
+KEPT_SPANS = 300_000
 
 
 def read_ranks(content: str) -> dict[bytes, int]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 300_000
 
 
 class Vocabulary:

@@ -22,7 +22,7 @@ from panelcast.llm.prefix_bpe import PrefixTable, Vocabulary
 from panelcast.llm.words import slices, sums
 
 MARK = "\u2581"
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 LOOSE = f"  |^ | $|{MARK}"
 
