@@ -27,6 +27,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # All characters with the Unicode property White_Space.
 SPACE = r"\x{9}-\x{d} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 KEPT_SPANS = 300_000
+#: Decoding needs several times the memory of the ids, so it takes few documents at a time.
+DECODED_ROWS = 256
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -142,11 +144,13 @@ def decode(encoded: DataFrame, content: str) -> DataFrame:
             tokens[rank] = token
         table = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            lists = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
-            found = table.take(lists.flatten())
-            lengths = pc.list_value_length(lists).to_numpy()
-            ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[np.concatenate(([0], np.cumsum(lengths)))]
-            decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], [*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                lists = pc.fill_null(part["ids"], pa.scalar([], part["ids"].type))
+                found = table.take(lists.flatten())
+                lengths = pc.list_value_length(lists).to_numpy()
+                ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[np.concatenate(([0], np.cumsum(lengths)))]
+                decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded.cast(pa.binary())], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
