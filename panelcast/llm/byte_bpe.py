@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,23 @@ class ByteBpe:
         ends = np.concatenate(([0], np.cumsum(lengths[codes])))[starts]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The bytes of each token, by rank."""
+        tokens = np.full(max(self.ranks.values()) + 1, b"", object)
+        for token, rank in self.ranks.items():
+            tokens[rank] = token
+        return pa.array(tokens, pa.large_binary())
+
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        lists = pc.fill_null(ids, pa.scalar([], ids.type))
+        found = self.tokens.take(lists.flatten())
+        lengths = pc.list_value_length(lists).to_numpy()
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[np.concatenate(([0], np.cumsum(lengths)))]
+        decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
+        return decoded.cast(pa.binary())
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: str, pattern: str) -> ByteBpe:
@@ -120,8 +137,7 @@ def encode(docs: DataFrame, content: str, pattern: str = PATTERN) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(sent.value, pattern)
         for batch in batches:
-            for part in _alike(batch):
-                yield pa.RecordBatch.from_arrays([part["doc_id"], tokenizer.encode_all(part["text"])], ["doc_id", "ids"])
+            yield from _encoded(batch, tokenizer)
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
 
@@ -138,19 +154,31 @@ def decode(encoded: DataFrame, content: str) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = _tokenizer(sent.value, PATTERN).ranks
-        tokens = np.full(max(ranks.values()) + 1, b"", object)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        table = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            for start in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(start, DECODED_ROWS)
-                lists = pc.fill_null(part["ids"], pa.scalar([], part["ids"].type))
-                found = table.take(lists.flatten())
-                lengths = pc.list_value_length(lists).to_numpy()
-                ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[np.concatenate(([0], np.cumsum(lengths)))]
-                decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded.cast(pa.binary())], [*part.schema.names, "decoded"])
+            yield from _decoded(batch, _tokenizer(sent.value, PATTERN))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+
+
+def round_trip(docs: DataFrame, content: str, pattern: str = PATTERN) -> DataFrame:
+    """``(doc_id, ids, decoded)``: as ``encode`` and then ``decode``, in one worker process instead of two."""
+    sent = docs.sparkSession.sparkContext.broadcast(content)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(sent.value, pattern)
+        for batch in batches:
+            for encoded in _encoded(batch, tokenizer):
+                yield from _decoded(encoded, tokenizer)
+
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+
+
+def _encoded(batch: pa.RecordBatch, tokenizer: ByteBpe) -> Iterator[pa.RecordBatch]:
+    for part in _alike(batch):
+        yield pa.RecordBatch.from_arrays([part["doc_id"], tokenizer.encode_all(part["text"])], ["doc_id", "ids"])
+
+
+def _decoded(batch: pa.RecordBatch, tokenizer: ByteBpe) -> Iterator[pa.RecordBatch]:
+    for start in range(0, batch.num_rows, DECODED_ROWS):
+        part = batch.slice(start, DECODED_ROWS)
+        yield pa.RecordBatch.from_arrays([*part.columns, tokenizer.decode_all(part["ids"])], [*part.schema.names, "decoded"])

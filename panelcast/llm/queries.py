@@ -87,7 +87,7 @@ def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> D
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encodes every text and decodes its ids; digests of both show that nothing is lost."""
     ranks = byte_bpe.rank_file(tokenizer_path("byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(read(spark, source_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.round_trip(read(spark, source_dir, "documents"), ranks)
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -38,7 +38,9 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs, no_docs, rows, ran
         for r in found:
             assert r.ids == library.encode_ordinary(texts[r.doc_id] or "")
             assert r.decoded.decode() == (texts[r.doc_id] or "")
+        assert sorted(byte_bpe.round_trip(df, ranks).collect(), key=str) == sorted(found, key=str)
     assert byte_bpe.decode(byte_bpe.encode(no_docs, ranks), ranks).collect() == []
+    assert byte_bpe.round_trip(no_docs, ranks).collect() == []
 
 
 def test_prefix_table_follows_appends_and_edits(ranks):
