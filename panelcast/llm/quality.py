@@ -127,7 +127,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, deviations: float = 4.0)
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
     trusted = trusted.selectExpr("cast(doc_id as bigint) doc_id").distinct().withColumn("trusted", F.lit(True))
-    flagged = docs.join(trusted, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    flagged = docs.join(trusted.hint("merge"), "doc_id", "left").select(  # one plan at every size
+        "text", F.coalesce("trusted", F.lit(False)).alias("trusted")
+    )
     counted = flagged.mapInArrow(_bucket_counts, "bucket bigint, corpus bigint, target bigint")
     counted = counted.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow()
     both = np.zeros((2, BUCKETS), np.int64)  # at most one row per bucket reaches the driver
