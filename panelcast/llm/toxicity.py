@@ -117,7 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_un
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     shown = labels.where((F.col("toxic") == 1) & (drawn < most_positive / toxic))
     hidden = labels.where(drawn < most_unlabelled / n).withColumn("toxic", F.lit(0))
-    chosen = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").join(shown.unionByName(hidden), "doc_id")
+    sample = F.broadcast(shown.unionByName(hidden))  # ids only, as many as the two bounds allow
+    chosen = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").join(sample, "doc_id")
     sample = chosen.mapInArrow(_features, "doc_id bigint, toxic int, buckets array<int>").toArrow().combine_chunks().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     sides = []
     for kind in (1, 0):
