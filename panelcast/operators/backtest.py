@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.constants import LAG_RULES, LAGS, SYMPTOM_COLUMNS, TARGET
 from panelcast.functions.labels import feature_label, lag_of_feature, lag_window_label
-from panelcast.operators.regression import fit_grid, score
+from panelcast.operators.regression import fit_grid, fit_seasons, score
 
 PREDICTION_COLUMNS = (
     "week_start", "region", "season_cutoff", "lag_rule", "actual", "predicted",
@@ -103,18 +103,32 @@ def r2_expression(n, sse, sst):
     )
 
 
-def model_r2(predictions: DataFrame) -> DataFrame:
-    """Per model: test rows, SSE and R² pooled over regions and test seasons (not squared correlation)."""
+def fit_quality(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``: rows, SSE and R² (not squared correlation)."""
     n = F.count(F.lit(1))
-    stats = predictions.groupBy("season_cutoff", "lag_rule").agg(
+    stats = predictions.groupBy(*keys).agg(
         n.alias("n_test"),
         F.sum("sq_error").alias("sse"),
         # Merged variances of a constant target keep rounding noise; its extremes don't.
         F.when(F.min("actual") == F.max("actual"), 0.0).otherwise(F.var_pop("actual") * n).alias("sst"),
     )
-    return stats.select(
-        "season_cutoff", "lag_rule", "n_test", "sse",
-        r2_expression(F.col("n_test"), F.col("sse"), F.col("sst")).alias("r2"),
+    return stats.select(*keys, "n_test", "sse", r2_expression(F.col("n_test"), F.col("sse"), F.col("sst")).alias("r2"))
+
+
+def model_r2(predictions: DataFrame) -> DataFrame:
+    """Per model: test rows, SSE and R² pooled over regions and test seasons."""
+    return fit_quality(predictions, ["season_cutoff", "lag_rule"])
+
+
+def season_pairs(features: DataFrame, rules: Sequence[Sequence[int]] = LAG_RULES) -> DataFrame:
+    """How well a model trained on one season alone predicts each other season, earlier ones included."""
+    scored = score(features, fit_seasons(features, rules), tested=F.col("season") != F.col("train_season"))
+    error = F.col("predicted") - F.col(TARGET)
+    scored = scored.select(
+        "train_season", F.col("season").alias("test_season"), "lag_rule", "n_train", F.col(TARGET).alias("actual"), (error * error).alias("sq_error")
+    )
+    return fit_quality(scored, ["train_season", "test_season", "lag_rule", "n_train"]).select(
+        "train_season", "test_season", "lag_rule", "n_train", "n_test", F.sqrt(F.col("sse") / F.col("n_test")).alias("rmse"), "r2"
     )
 
 

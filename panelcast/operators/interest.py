@@ -363,6 +363,39 @@ def term_variants(fetches: DataFrame, search_terms: DataFrame) -> DataFrame:
     )
 
 
+def scale_factors(wide: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Per run and area, the factor that puts each term's delivery on the scale of its first delivery.
+
+    ``wide`` holds every run's delivery (:func:`wide_by_run`). Each delivery is normalised on its own, so
+    it is fitted to the one before it by least squares over the weeks that both hold, and the
+    factors are multiplied up from the first. A delivery that shares no weeks, or only zeros, keeps the factor
+    of the one before. A term that a run does not deliver has no factor.
+    """
+    keys = term_columns(terms)
+    cells = F.array(*[F.struct(F.lit(k).alias("term"), F.col(k).alias("value")) for k in keys])
+    long = wide.select("run_id", "state", "date", F.inline(cells)).where(F.col("value").isNotNull())
+    by_run = Window.partitionBy("state", "term").orderBy("run_id")
+    runs = long.select("state", "term", "run_id").distinct().withColumn("before", F.lag("run_id").over(by_run))
+    same_week = Window.partitionBy("state", "term", "date").orderBy("run_id")
+    shared = long.select(
+        "state", "term", "run_id", "value", F.lag("run_id").over(same_week).alias("before"), F.lag("value").over(same_week).alias("old")
+    )
+    own, old = F.sum(F.col("value") * F.col("value")), F.sum(F.col("old") * F.col("old"))
+    fitted = shared.where(F.col("before").isNotNull()).groupBy("state", "term", "run_id", "before").agg(
+        F.when((own > 0) & (old > 0), F.sum(F.col("value") * F.col("old")) / own).alias("step")
+    )
+    steps = runs.join(fitted, ["state", "term", "run_id", "before"], "left")
+    factors = steps.withColumn("factor", F.product(F.coalesce("step", F.lit(1.0))).over(by_run))
+    return factors.groupBy("state", "run_id").agg(*[F.max(F.when(F.col("term") == k, F.col("factor"))).alias(f"{k}__factor") for k in keys])
+
+
+def rescale(rows: DataFrame, factors: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Wide rows with each term multiplied by its factor for the row's area and ``run_id``."""
+    keys = term_columns(terms)
+    scaled = {k: F.col(k) * F.coalesce(f"{k}__factor", F.lit(1.0)) for k in keys}
+    return rows.join(factors, ["state", "run_id"], "left").withColumns(scaled).select(*rows.columns)
+
+
 def delivery_scale_drift(points: DataFrame, fetches: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     """How much each weekly re-delivery rescales the weeks it shares with the previous run.
 

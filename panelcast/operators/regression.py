@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.constants import LAG_RULES, LAGS, SYMPTOM_COLUMNS, TARGET, feature_columns
@@ -189,22 +189,39 @@ def fit_grid(
     return per_cutoff.groupBy("season_cutoff").applyInPandas(_solver(rules, list(lags), list(terms), len(cols)), MODEL_SCHEMA)
 
 
+def fit_seasons(
+    features: DataFrame,
+    rules: Sequence[Sequence[int]] = LAG_RULES,
+    lags: Sequence[int] = LAGS,
+    terms: Sequence[str] = SYMPTOM_COLUMNS,
+    target: str = TARGET,
+) -> DataFrame:
+    """As ``fit_grid``, but one model per lag rule and ``train_season``, trained on that season alone."""
+    cols = feature_columns(lags, terms) + [target]
+    solve = _solver(rules, list(lags), list(terms), len(cols))
+    return season_moments(features, cols).groupBy("season").applyInPandas(solve, MODEL_SCHEMA).withColumnRenamed("season_cutoff", "train_season")
+
+
 def score(
     rows: DataFrame,
     models: DataFrame,
     lags: Sequence[int] = LAGS,
     terms: Sequence[str] = SYMPTOM_COLUMNS,
+    tested: Column | None = None,
 ) -> DataFrame:
-    """Rows of seasons at or after each model's cutoff, with that model's prediction.
+    """Rows that each model is tested on, with that model's prediction.
 
-    The model table has one row per cutoff and rule, so it is broadcast and the
-    rows stream through a nested-loop join on ``season >= season_cutoff``
-    without a shuffle. Each model carries a dense coefficient vector (zero for
+    By default these are the rows of seasons at or after the model's cutoff;
+    ``tested`` is another condition on a row and a model. The model table has
+    one row per cutoff (or season) and rule, so it is broadcast and the rows
+    stream through a nested-loop join without a shuffle. Each model carries a dense coefficient vector (zero for
     features its rule leaves out), so the prediction is a plain sum of
     products that stays inside generated code.
     """
     names = feature_columns(lags, terms)
-    joined = rows.join(F.broadcast(models), F.col("season") >= F.col("season_cutoff"))
+    if tested is None:
+        tested = F.col("season") >= F.col("season_cutoff")
+    joined = rows.join(F.broadcast(models), tested)
     dot = F.col("intercept")
     for j, c in enumerate(names):
         dot = dot + F.col("dense_coefs")[j] * F.col(c)

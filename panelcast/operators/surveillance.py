@@ -128,6 +128,15 @@ def surveillance(responses: DataFrame, first: int = FIRST_EPIWEEK, last: int = L
     return latest_issue(clean_records(filter_epiweeks(records(responses), first, last)))
 
 
+def first_rates(clean: DataFrame) -> DataFrame:
+    """The illness rate first published for each region and week: that of the record with lag 0.
+
+    Of several, the later request counts, then the larger response id.
+    """
+    first = F.max(F.struct("requested_at", "response_id", "wili")).getField("wili")
+    return clean.where("lag = 0").groupBy("region", "week_start").agg(first.alias("first_wili"))
+
+
 def revisions(clean: DataFrame) -> DataFrame:
     """How each region-week's ``wili`` moved from its first to its latest issue."""
     keyed = clean.dropDuplicates()

@@ -119,6 +119,13 @@ def delivery_scale_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return intr.delivery_scale_drift(tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir))
 
 
+def interest_rescaled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The updated interest table with every appended week on the scale of the first build."""
+    wide = common.materialize(common.interest_by_run(spark, source_dir))
+    stored = intr.apply_refreshes(wide.withColumn("source_run", F.col("run_id"))).withColumnRenamed("source_run", "run_id")
+    return intr.rescale(stored, intr.scale_factors(wide)).drop("run_id")
+
+
 def interest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area, term and week cells missing from the updated interest table."""
     return intr.interest_gaps(common.materialize(common.refreshed_interest(spark, source_dir)))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import backtest as bt
 from panelcast.operators import features as feat
+from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pnl
 from panelcast.operators import reports as rep
+from panelcast.operators import surveillance as surv
+from panelcast.constants import TARGET
 from panelcast.plans import common
 from panelcast.plans.interest import WIDE_BY_RUN_SQL, refresh_ctes
 from panelcast.plans.surveillance import SURVEILLANCE_SQL
 from panelcast.session import fresh_dir
-from panelcast.sources import sinks
+from panelcast.sources import sinks, tables
 
 
 def combined_panel(spark: SparkSession, source_dir: str, view_name: str = "combined_panel") -> DataFrame:
@@ -112,6 +115,28 @@ def backtest_reference_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return bt.predictions(features, models)
 
 
+def nowcast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The backtest against rates as first published, which measures accuracy in real time."""
+    issues = surv.filter_epiweeks(surv.records(tables.issue_responses(spark, source_dir)))
+    first = surv.first_rates(surv.clean_records(issues)).withColumnRenamed("first_wili", TARGET)
+    rows = feat.lag_features(common.means(spark, source_dir)).drop(TARGET).join(first, ["region", "week_start"])
+    features = common.materialize(feat.complete_rows(rows))
+    return bt.predictions(features, common.materialize(bt.fit_models(features)))
+
+
+def season_pair_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models trained on each single season, tested on every other."""
+    return bt.season_pairs(common.materialize(common.features(spark, source_dir)))
+
+
+def forecast_illness(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """Rates of the weeks after each region's last report, forecast from search interest and stored as a table."""
+    path = f"{dest or fresh_dir(spark, 'forecast')}/forecasts"
+    features = common.materialize(common.features(spark, source_dir, "calendar"))
+    sinks.publish(fc.forecast(features, common.surveillance(spark, source_dir), common.refreshed_interest(spark, source_dir)), path)
+    return sinks.read_published(spark, path)
+
+
 def backtest_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every model's slope for each lagged term feature, in published order."""
     _, models = _models(spark, source_dir)
@@ -184,6 +209,11 @@ def error_near_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.error_near_peak(_predictions(spark, source_dir), common.means(spark, source_dir))
 
 
+def peak_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each model misses the height and week of every region's seasonal peak."""
+    return rep.peak_forecast_error(_predictions(spark, source_dir))
+
+
 def abs_error_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of absolute error per model."""
     return rep.abs_error_quantiles(_predictions(spark, source_dir))

@@ -21,6 +21,11 @@ RESPONSES_SCHEMA = (
     f"epidata array<{SURVEILLANCE_RECORD}>"
 )
 
+ISSUE_RESPONSES_SCHEMA = (
+    "response_id bigint, requested_at timestamp_ntz, request_regions string, issue_from int, issue_to int, "
+    f"result int, message string, epidata array<{SURVEILLANCE_RECORD}>"
+)
+
 REGION_STATES_SCHEMA = "region_id bigint, states array<string>"
 
 SEARCH_TERMS_SCHEMA = "term string, category string, lang string, added_on date"
@@ -36,6 +41,7 @@ TREND_POINTS_SCHEMA = (
 
 SCHEMAS = {
     "ili_responses": RESPONSES_SCHEMA,
+    "ili_issue_responses": ISSUE_RESPONSES_SCHEMA,
     "region_states": REGION_STATES_SCHEMA,
     "search_terms": SEARCH_TERMS_SCHEMA,
     "trend_fetches": TREND_FETCHES_SCHEMA,
@@ -57,6 +63,10 @@ def responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, "ili_responses")
 
 
+def issue_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load(spark, source_dir, "ili_issue_responses")
+
+
 def region_states(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, "region_states")
 
