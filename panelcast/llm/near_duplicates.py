@@ -1,7 +1,7 @@
 """Near-duplicate documents: banded MinHash candidates, odd sketches, exact confirmation.
 
-A document is the set of its distinct runs of four words (A-Z folded, words
-split at ASCII white space). Documents whose sets have a Jaccard similarity of
+A document is the set of its distinct runs of five words, or as many as asked for
+(A-Z folded, words split at ASCII white space). Documents whose sets have a Jaccard similarity of
 at least 0.8 are linked, and linked documents form groups.
 
 1. Equal sets are collapsed to one representative, so copies cost nothing later.
@@ -162,7 +162,7 @@ def _confirmed(shingle_words: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs (doc_id, text)``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at least

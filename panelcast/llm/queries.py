@@ -75,7 +75,7 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word runs."""
-    return near_duplicates.near_duplicates(read(spark, source_dir, "documents"))
+    return near_duplicates.near_duplicates(read(spark, source_dir, "documents"), shingle_words=4)
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:

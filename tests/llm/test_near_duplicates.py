@@ -9,14 +9,14 @@ from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import minhash, odd_sketches, sketch_limit
 
 
-def shingles(text):
+def shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def groups(rows):
+def groups(rows, size=5):
     """Every pair compared, then the smallest id that each document reaches."""
-    sets = {d: shingles(t) for d, t in rows}
+    sets = {d: shingles(t, size) for d, t in rows}
     low = {d: d for d in sets}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
@@ -29,10 +29,11 @@ def result(df):
     return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in df.collect()}
 
 
-def test_odd_rows_match_all_pairs(docs, rows):
-    found = near_duplicates.near_duplicates(docs)
+@pytest.mark.parametrize("size", [4, 5])
+def test_odd_rows_match_all_pairs(docs, rows, size):
+    found = near_duplicates.near_duplicates(docs, shingle_words=size)
     assert found.count() == len(rows)
-    assert result(found) == groups([r[:2] for r in rows])
+    assert result(found) == groups([r[:2] for r in rows], size)
 
 
 def test_drifting_copies_match_all_pairs_in_blocks(spark, monkeypatch):
