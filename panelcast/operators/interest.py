@@ -201,64 +201,32 @@ def apply_refreshes(wide: DataFrame, per_key: bool = False, run_latest: DataFram
     return kept.select(*[c for c in wide.columns if c != "run_id"])
 
 
-def delivered_terms(points: DataFrame, fetches: DataFrame, pairs: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
-    """Per (run_id, state, date): each term's largest value and whether the run delivered that term at all.
+def delivered_terms(points: DataFrame, fetches: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Per (run_id, state, date): each term's largest value, and in ``{term}__run`` the run if it delivered the term.
 
-    The flag tells a delivered null (which replaces a stored value) from a
-    term the run did not fetch (which leaves the stored value alone).
+    The run tells a delivered null (which replaces an older value) from a
+    term that was not fetched (which leaves the older value alone).
     """
     keys = term_columns(terms)
-    p = _term_points(points, fetches, terms, False)
-    wide = p.groupBy("run_id", "state", "date").agg(
-        *_pivot_max(F.col("value"), keys),
-        *[F.max(F.col("term") == k).alias(f"{k}__delivered") for k in keys],
-    )
-    return wide.join(pairs, "state").select(
-        "run_id", "date", *[F.col(k).cast("double").alias(k) for k in keys],
-        *[F.coalesce(F.col(f"{k}__delivered"), F.lit(False)).alias(f"{k}__delivered") for k in keys],
-        "state", "region",
-    )
-
-
-def latest_deliveries(deliveries: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
-    """Several runs' deliveries folded into one: per area, week and term, the latest run that delivered it.
-
-    Merging the result once equals merging the runs one by one in run order.
-    ``max(struct(run_id, value))`` over the delivering runs picks the latest
-    run's value, a delivered null included.
-    """
-    keys = term_columns(terms)
-    latest = deliveries.groupBy("state", "date").agg(
-        F.max("region").alias("region"),
-        *[F.max(F.when(F.col(f"{k}__delivered"), F.struct(F.col("run_id"), F.col(k).alias("v")))).alias(f"{k}__latest")
-          for k in keys],
-    )
-    return latest.select(
-        "date",
-        *[F.col(f"{k}__latest").getField("v").alias(k) for k in keys],
-        *[F.col(f"{k}__latest").isNotNull().alias(f"{k}__delivered") for k in keys],
-        "state", "region",
+    wide = _term_points(points, fetches, terms, False).groupBy("run_id", "state", "date").agg(
+        *_pivot_max(F.col("value").cast("double"), keys), *[F.max(F.when(F.col("term") == k, F.col("run_id"))).alias(f"{k}__run") for k in keys]
     )
+    return wide.select("state", "date", *keys, *[f"{k}__run" for k in keys])
 
 
-def merge_delivery(stored: DataFrame | None, delivery: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
-    """The stored wide table after merging one delivery by area and week.
+def merge_deliveries(*parts: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """One row per area and week from deliveries and merged tables: each term's value from its highest run.
 
-    A term the delivery holds for an (area, week) replaces the stored value,
-    a delivered null included; other terms keep their stored value; weeks new
-    to an area are added. ``delivery`` comes from :func:`delivered_terms`.
+    The choice is a maximum, so neither the order of merging nor merging
+    something twice changes the result. A delivered null wins over older values.
     """
     keys = term_columns(terms)
-    new = delivery.select("state", "date", F.col("region").alias("region__new"),
-                          *[F.col(k).alias(f"{k}__new") for k in keys], *[f"{k}__delivered" for k in keys])
-    if stored is None:
-        return new.select("date", *[F.col(f"{k}__new").alias(k) for k in keys], "state", F.col("region__new").alias("region"))
-    merged = stored.join(new, ["state", "date"], "full_outer")
-    return merged.select(
-        "date",
-        *[F.when(F.coalesce(F.col(f"{k}__delivered"), F.lit(False)), F.col(f"{k}__new")).otherwise(F.col(k)).alias(k) for k in keys],
-        "state",
-        F.coalesce(F.col("region__new"), F.col("region")).alias("region"),
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    newest = [F.max(F.when(F.col(f"{k}__run").isNotNull(), F.struct(F.col(f"{k}__run").alias("run"), F.col(k).alias("value")))).alias(k) for k in keys]
+    return stacked.groupBy("state", "date").agg(*newest).select(
+        "state", "date", *[F.col(k)["value"].alias(k) for k in keys], *[F.col(k)["run"].alias(f"{k}__run") for k in keys]
     )
 
 

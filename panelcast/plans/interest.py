@@ -61,25 +61,26 @@ def upsert_interest(spark: SparkSession, source_dir: str, dest: str | None = Non
     """All deliveries merged into the stored table in run order: each area, term and week keeps its latest value."""
     dest = dest or fresh_dir(spark, "upsert")
     out = upsert_interest_job(spark, source_dir, dest)
-    return sinks.read_published(spark, out["interest"])
+    return sinks.read_published(spark, out["interest"]).select("date", *intr.term_columns(), "state", "region")
 
 
 def upsert_interest_job(spark: SparkSession, source_dir: str, dest: str) -> dict:
     """Merge the deliveries into the stored wide table at ``dest/interest`` by area and week.
 
-    Pending runs are folded first (per area, week and term, the latest run
-    that delivered it), which equals merging them one by one in run order, so
-    the stored table is read and replaced once. The merge reads the current
-    version and publishes a new one: the table being read is never
-    overwritten, a failed merge leaves the previous version current, and
-    merging the same deliveries again changes nothing.
+    The table keeps the run of every value (``{term}__run``), and the higher run
+    wins, so deliveries may land and be merged in any order. One aggregation
+    folds the stored rows and all deliveries. The merge reads the current
+    version and publishes a new one: the table being read is never overwritten,
+    and a failed merge leaves the previous version current. Regions come from
+    the current region map.
     """
-    deliveries = intr.delivered_terms(
-        tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir), common.pairs(spark, source_dir)
-    )
     path = f"{dest}/interest"
-    merged = intr.merge_delivery(sinks.read_published(spark, path), intr.latest_deliveries(deliveries))
-    return {"interest": path, "rows": sinks.publish(merged, path)}
+    parts = [intr.delivered_terms(tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir))]
+    stored = sinks.read_published(spark, path)
+    if stored is not None:
+        parts.append(stored.drop("region"))
+    regions = common.pairs(spark, source_dir).groupBy("state").agg(F.max("region").alias("region"))
+    return {"interest": path, "rows": sinks.publish(intr.merge_deliveries(*parts).join(regions, "state"), path)}
 
 
 def refresh_interest_per_key(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ def refresh_interest_job(
     delivery is the first build. The history is only ever appended to, never
     replaced while it is read. The per-area CSVs are rewritten with the
     delivery's whole series, as the fetch returns it, and the all-area CSV from
-    the history. A caller that applies several deliveries may export once itself.
+    the history where it grew. A caller that applies several deliveries may export once itself.
     """
     spark = delivery.sparkSession
     history_path = f"{dest}/interest"
@@ -180,7 +181,8 @@ def refresh_interest_job(
     added = sinks.append(new_rows, history_path)
     if export:
         sinks.write_csv_by_key(delivery, f"{dest}/by_state")
-        sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
+        if added:
+            sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
     return {"interest": history_path, "rows_added": added}
 
 
@@ -267,6 +269,15 @@ def refresh_interest(spark: SparkSession, source_dir: str, dest: str | None = No
     return stored_interest(spark, dest)
 
 
+def refresh_interest_csv(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """The all-area CSV as it stands after the full build and every weekly refresh, with line numbers."""
+    dest = dest or fresh_dir(spark, "interest_csv")
+    wide = common.materialize(common.interest_by_run(spark, source_dir))
+    for run in run_ids(tables.trend_fetches(spark, source_dir)):
+        refresh_interest_job(intr.run_table(wide, run), dest)
+    return sinks.read_numbered_csv(spark, f"{dest}/all_states", _WIDE_SCHEMA)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # White space stripped from both ends of a term: space, tab, newline, CR, FF, VT.

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import backtest as bt
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
+from panelcast.operators import interest as intr
 from panelcast.operators import panel as pnl
 from panelcast.operators import reports as rep
 from panelcast.operators import surveillance as surv
-from panelcast.constants import TARGET
+from panelcast.constants import PANEL_CONTROLS, SYMPTOM_COLUMNS, TARGET
 from panelcast.plans import common
-from panelcast.plans.interest import WIDE_BY_RUN_SQL, refresh_ctes
+from panelcast.plans.interest import WIDE_BY_RUN_SQL, refresh_ctes, run_ids
 from panelcast.plans.surveillance import SURVEILLANCE_SQL
 from panelcast.session import fresh_dir
 from panelcast.sources import sinks, tables
@@ -26,6 +29,42 @@ def combined_panel(spark: SparkSession, source_dir: str, view_name: str = "combi
     return df
 
 
+COMBINED_VIEW_SQL = """
+CREATE OR REPLACE VIEW {db}.combined_panel AS
+SELECT s.region, s.week_start, s.wili, {terms}
+FROM {db}.interest i
+JOIN (SELECT DISTINCT region_id, area FROM {db}.region_states LATERAL VIEW explode(states) AS area) m ON m.area = i.state
+JOIN {db}.surveillance s ON s.region = m.region_id AND s.week_start = to_date(i.date)"""
+
+
+def create_combined_view(spark: SparkSession, database: str) -> str:
+    """Create or replace the permanent view ``combined_panel`` over the database's tables; returns its name.
+
+    It holds :func:`combined_panel`'s definition over ``surveillance``, ``region_states``
+    and ``interest``, so rows added to them later show in it.
+    """
+    spark.sql(COMBINED_VIEW_SQL.format(db=database, terms=", ".join(f"i.{c}" for c in (*SYMPTOM_COLUMNS, *PANEL_CONTROLS))))
+    return f"{database}.combined_panel"
+
+
+def combined_view(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The combined panel as a catalog view made after the full build and read, from a new session, after the refreshes.
+
+    The tables go to ``database``, a new one by default; it may not hold them yet.
+    """
+    database = database or f"panel_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    interest = f"{database}.interest"
+    common.surveillance(spark, source_dir).write.saveAsTable(f"{database}.surveillance")
+    tables.region_states(spark, source_dir).write.saveAsTable(f"{database}.region_states")
+    wide = common.materialize(common.interest_by_run(spark, source_dir))
+    intr.run_table(wide, 0).write.saveAsTable(interest)
+    view = create_combined_view(spark, database)
+    for run in run_ids(tables.trend_fetches(spark, source_dir).where("run_id > 0")):
+        intr.newer_than_mark(intr.run_table(wide, run), spark.table(interest)).write.mode("append").saveAsTable(interest)
+    return spark.newSession().table(view)
+
+
 def state_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined panel keyed by region, area and week, with all eight terms."""
     return pnl.state_week_panel(

@@ -41,6 +41,7 @@ REFERENCE_SQL: dict[str, str] = {
     "term_variants": i.TERM_VARIANTS_SQL,
     "region_map_issues": i.REGION_MAP_ISSUES_SQL,
     "combined_panel": m.COMBINED_PANEL_SQL,
+    "combined_view": m.COMBINED_PANEL_SQL,
     "state_week_panel": m.STATE_WEEK_PANEL_SQL,
     "region_week_means": m.REGION_WEEK_MEANS_SQL,
     "interest_by_region_week": m.INTEREST_BY_REGION_WEEK_SQL,

@@ -13,9 +13,11 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import checkpoint_root
+
 COMMITS = "_commits"
 
 
@@ -100,6 +102,23 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
+def read_numbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a CSV table with ``line_no``, their place below the header from 1, part files in name order.
+
+    Ids that grow along each piece of a file give a row's place in its piece;
+    only the pieces, not the rows, are put in order.
+    """
+    checkpoint_root(spark)
+    piece = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    lines = spark.read.schema(schema).option("header", True).csv(path).select("*", *piece)
+    lines = lines.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    sizes = lines.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_start")) - F.col("_n")
+    placed = lines.join(sizes.withColumn("_before", before), ["_file", "_start"])
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no")
+    return placed.select(line_no, *[c for c in lines.columns if not c.startswith("_")])
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Line-delimited JSON, one object per row, nulls written as JSON null."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

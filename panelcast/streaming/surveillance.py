@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import surveillance as surv
 from panelcast.session import checkpoint_root, fresh_dir
+from panelcast.sources.sinks import read_if_exists
 from panelcast.streaming.common import landed_stream, run_available
 
-ORDER = ["k_issue", "k_requested", "k_response"]
-
 
 def _append_new(df: DataFrame, path: str, key: list[str]) -> None:
     """Append rows whose key is not stored yet, so a replayed batch adds nothing."""
-    spark = df.sparkSession
-    try:
-        stored = spark.read.parquet(path).select(*key)
-        df = df.join(stored, key, "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    stored = read_if_exists(df.sparkSession, path)
+    if stored is not None:
+        df = df.join(stored.select(*key), key, "left_anti")
     df.write.mode("append").parquet(path)
 
 
@@ -28,54 +22,33 @@ def surveillance_stream(spark: SparkSession, landing: str, dest: str, checkpoint
     """Keep the surveillance table current from responses landing in ``landing``.
 
     Per micro-batch: failed responses go to ``rejected_responses`` with their
-    message, invalid records to ``quarantined_records``; the batch's best record
-    per region and week is merged with the stored rows of the same years, the
-    higher issue winning (then later request, then larger response id). The
-    table is partitioned by year and only the years a batch touches are
-    rewritten; the merged rows are checkpointed first, since they are computed
-    from the partitions being replaced.
+    message, invalid records to ``quarantined_records``, and the batch's best
+    record per region and week is appended to the table with its issue.
+    Nothing stored is ever replaced, so a stop at any point loses nothing and a
+    replay changes nothing; ``current_surveillance`` picks the latest issue.
     """
     table = f"{dest}/surveillance"
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
         _append_new(surv.failed_responses(batch), f"{dest}/rejected_responses", ["response_id"])
         recs = surv.records(batch)
-        bad = surv.quarantined_records(recs)
-        _append_new(bad, f"{dest}/quarantined_records", ["response_id", "epiweek", "region", "issue"])
+        _append_new(surv.quarantined_records(recs), f"{dest}/quarantined_records", ["response_id", "epiweek", "region", "issue"])
         best = surv.latest_issue(surv.clean_records(surv.filter_epiweeks(recs)), keep_order=True)
-        best = best.withColumn("year", F.year("week_start"))
-        years = [r.year for r in best.select("year").distinct().collect()]
-        if years:
-            try:
-                stored = spark.read.parquet(table).where(F.col("year").isin(years))
-                merged_input = stored.unionByName(best)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                    raise
-                merged_input = best
-            payload = [c for c in surv.CLEAN_COLUMNS if c not in ("region", "week_start")]
-            top = F.max(F.struct(*[F.col(k) for k in ORDER], *[F.col(c) for c in payload])).alias("t")
-            merged = (
-                merged_input.groupBy("region", "week_start", "year").agg(top)
-                .select("region", "week_start", *[F.col(f"t.{c}").alias(c) for c in payload + ORDER], "year")
-                .checkpoint(eager=True)
-            )
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year")
-                .parquet(table)
-            )
-        batch.unpersist()
+        best.write.mode("append").parquet(table)
 
     run_available(landed_stream(spark, landing, "ili_responses"), process, checkpoint)
     return table
 
 
+def current_surveillance(spark: SparkSession, table: str) -> DataFrame:
+    """One row per region and week of what ``surveillance_stream`` stored at ``table``: the highest issue's."""
+    order = {"k_issue": "issue", "k_requested": "requested_at", "k_response": "response_id"}
+    return surv.latest_issue(spark.read.parquet(table).withColumnsRenamed(order))
+
+
 def load_surveillance_stream(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Run the streaming surveillance load over the responses of ``source_dir`` and return the table."""
     checkpoint_root(spark)
     work = dest or fresh_dir(spark, "surveillance_stream")
     table = surveillance_stream(spark, source_dir, work, f"{work}/_checkpoint")
-    return spark.read.parquet(table).select(*surv.CLEAN_COLUMNS)
+    return current_surveillance(spark, table)

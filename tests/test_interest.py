@@ -1,7 +1,9 @@
 """Pivot, coverage, refresh and upsert on hand-sized deliveries."""
 
 import datetime as dt
+import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import interest as intr
@@ -96,8 +98,7 @@ def test_upsert_takes_highest_run_and_keeps_its_null(spark):
         (1, "CT", "flu", D(2024, 1, 14), 4, None),
     ])
     fetches = _fetches(spark, [(1, 0), (2, 1)])
-    pairs = _pairs(spark, [(1, ["CT"])])
-    got = {(r.date.day, r.flu) for r in intr.latest_deliveries(intr.delivered_terms(pts, fetches, pairs, ("flu",)), ("flu",)).collect()}
+    got = {(r.date.day, r.flu) for r in intr.merge_deliveries(intr.delivered_terms(pts, fetches, ("flu",)), terms=("flu",)).collect()}
     assert got == {(7, None), (14, 4.0)}
 
 
@@ -109,35 +110,37 @@ def test_gaps_report_missing_rows_and_nulls(spark):
     assert got == {(14, "no_row"), (21, "null_value")}
 
 
-def test_merge_delivery_rules(spark):
+def test_merge_rules(spark):
     stored = spark.createDataFrame(
-        [(D(2024, 1, 7), 1.0, 2.0, "CT", 1)], "date timestamp_ntz, flu double, fever double, state string, region bigint"
+        [("CT", D(2024, 1, 7), 1.0, 2.0, 0, 3)], "state string, date timestamp_ntz, flu double, fever double, flu__run int, fever__run int"
     )
     pts = _points(spark, [
-        (5, "CT", "flu", D(2024, 1, 7), None, None),  # a delivered null replaces the stored 1.0
+        (5, "CT", "flu", D(2024, 1, 7), None, None),  # a later run's null replaces the stored 1.0
         (5, "CT", "flu", D(2024, 1, 14), 7, None),  # a week new to the area is added
+        (6, "CT", "fever", D(2024, 1, 7), 9, None),  # older than the stored value of run 3
     ])
-    fetches = _fetches(spark, [(5, 1, "flu")])
-    pairs = _pairs(spark, [(1, ["CT"])])
-    delivery = intr.run_table(intr.delivered_terms(pts, fetches, pairs, ("flu", "fever")), 1)
-    merged = intr.merge_delivery(stored, delivery, ("flu", "fever"))
-    got = sorted((r.date.day, r.flu, r.fever, r.region) for r in merged.collect())
-    assert got == [(7, None, 2.0, 1), (14, 7.0, None, 1)]
+    new = intr.delivered_terms(pts, _fetches(spark, [(5, 1, "flu"), (6, 1, "fever")]), ("flu", "fever"))
+    merged = intr.merge_deliveries(stored, new, terms=("flu", "fever"))
+    assert sorted((r.date.day, r.flu, r.fever) for r in merged.collect()) == [(7, None, 2.0), (14, 7.0, None)]
 
 
-def test_folding_runs_equals_merging_them_in_order(spark, sf0001):
+@pytest.mark.parametrize("order", list(itertools.permutations(range(3))))
+def test_upsert_ignores_the_order_in_which_runs_land(spark, sf0001, scratch, order):
+    from compare import diff, duck
+    from panelcast.plans.interest import UPSERT_INTEREST_SQL, upsert_interest
     from panelcast.sources import tables
 
-    deliveries = intr.delivered_terms(
-        tables.trend_points(spark, sf0001), tables.trend_fetches(spark, sf0001), region_pairs(tables.region_states(spark, sf0001))
-    ).cache()
-    stored = None
-    for run in (0, 1, 2, 3):
-        stored = intr.merge_delivery(stored, intr.run_table(deliveries, run)).cache()
-    folded = intr.merge_delivery(None, intr.latest_deliveries(deliveries))
-    from compare import diff
-
-    assert diff(stored.collect(), folded.select(*stored.columns).collect()) is None
+    fetches, points = tables.trend_fetches(spark, sf0001), tables.trend_points(spark, sf0001)
+    landed = []
+    for run in order:
+        landed.append(f"{scratch}/{run}")
+        tables.load(spark, sf0001, "region_states").write.parquet(f"{landed[-1]}/region_states.parquet")
+        chosen = fetches.where("run_id >= 2" if run == 2 else f"run_id = {run}")
+        chosen.write.parquet(f"{landed[-1]}/trend_fetches.parquet")
+        points.join(chosen.select("fetch_id"), "fetch_id").select(*points.columns).write.parquet(f"{landed[-1]}/trend_points.parquet")
+        got = upsert_interest(spark, landed[-1], f"{scratch}/out")
+    ref = duck(sf0001).execute(UPSERT_INTEREST_SQL)
+    assert diff(got.select(*[d[0] for d in ref.description]).collect(), ref.fetchall()) is None
 
 
 def test_term_variants_on_made_up_spellings(spark):

@@ -115,3 +115,30 @@ def test_building_twice_keeps_one_row_per_area_and_week(spark, sf0001, scratch):
     first = build_interest(spark, sf0001, scratch).count()
     again = build_interest(spark, sf0001, scratch)
     assert again.count() == first == again.select("state", "date").distinct().count()
+
+
+def test_csv_follows_every_refresh_in_order(spark, sf0001, scratch):
+    from panelcast.plans.interest import refresh_interest, refresh_interest_csv
+
+    rows = refresh_interest_csv(spark, sf0001, f"{scratch}/csv").orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.date, r.region, r.state) for r in rows]
+    assert keys == sorted(keys)
+    table = refresh_interest(spark, sf0001, f"{scratch}/table")
+    assert sorted(repr(tuple(r)) for r in table.collect()) == sorted(repr(tuple(r)[1:]) for r in rows)
+
+
+def test_combined_view_outlives_its_session_and_shows_new_rows(spark, sf0001):
+    from panelcast.plans.modelling import combined_panel, combined_view
+
+    database = "panel_view_test"
+    try:
+        view = combined_view(spark, sf0001, database)
+        expected = combined_panel(spark, sf0001, "panel_of_test")
+        assert view.columns == expected.columns
+        assert sorted(map(repr, view.collect())) == sorted(map(repr, expected.collect()))
+        before = view.count()
+        spark.table(f"{database}.interest").limit(50).write.mode("append").saveAsTable(f"{database}.interest")
+        assert spark.newSession().table(f"{database}.combined_panel").count() > before
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
