@@ -6,9 +6,8 @@ of the line is such). Equal lines in one leaf form a template. If nearly all fie
 lines, the leaf itself is the template and the fields that differ are variable.
 
 A template recurs when it stands in several documents. All but the smallest
-``doc_id`` lose its lines. A document whose words lie mostly in recurring lines
-is a copy rather than a page with boilerplate; it stays whole, for the removal
-of near-duplicates.
+``doc_id`` lose its lines. Near-duplicates of another document stay whole, so
+that their removal still finds them.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.storage import stored
 from panelcast.llm.words import mix, slices, sums, words_of
 
@@ -92,19 +92,19 @@ def recurring_lines(docs: DataFrame, least_docs: int = 2, least_words: int = 8,
     return keyed.join(common.select("template", "first_doc"), "template")
 
 
-def drop_recurring_lines(docs: DataFrame, copy_share: float = 0.5, **limits) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    Documents with over ``copy_share`` of their words in recurring lines stay
-    whole, as do null texts, which have no lines. ``n_chars``, where present,
-    is not recomputed here. Repeated rows come back repeated, each treated alike.
+    Near-duplicates of another document stay whole, as do null texts, which have
+    no lines. ``n_chars``, where present, is not recomputed here. Repeated rows
+    come back repeated, each treated alike.
     """
     found = recurring_lines(docs, **limits).where("doc_id != first_doc")
-    gone = found.groupBy("doc_id").agg(F.collect_set("place").alias("_places"), F.sum("n_words").alias("_recurring"))
+    linked = near_duplicates(docs.where("doc_id is not null")).where("not kept")
+    copies = linked.select("doc_id").union(linked.select("component_id")).distinct()
+    gone = found.groupBy("doc_id").agg(F.collect_set("place").alias("_places")).join(copies, "doc_id", "left_anti")
     lines = F.split("text", "\n", -1)
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    drop = F.col("_places").isNotNull() & (F.col("_recurring") <= copy_share * words)
     kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_places", k)), "\n")
-    out = docs.join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_drop", F.coalesce(drop, F.lit(False)))
-    out = out.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0))).withColumn("n_dropped", F.when(F.col("_drop"), F.size("_places")).otherwise(0))
-    return out.withColumn("text", F.when(F.col("_drop"), kept).otherwise(F.col("text"))).drop("_doc_id", "_places", "_recurring", "_drop")
+    out = docs.join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
+    out = out.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0))).withColumn("n_dropped", F.when(F.col("_places").isNotNull(), F.size("_places")).otherwise(0))
+    return out.withColumn("text", F.when(F.col("_places").isNotNull(), kept).otherwise(F.col("text"))).drop("_doc_id", "_places")
