@@ -2,8 +2,12 @@
 
 A line's leaf is its number of tokens and its first three tokens, with tokens
 that hold a digit, an address or a link read as a variable field (unless most
-of the line is such). Equal lines in one leaf form a template. If nearly all fields of a leaf agree over all its
-lines, the leaf itself is the template and the fields that differ are variable.
+of the line is such). Lines of one leaf that agree in nearly all fields are
+linked, and linked lines form a template. So a leaf holds any number of
+templates, and lines that fit none of them change nothing.
+
+Two lines that may differ in ``k`` fields agree on at least one of ``k + 1`` parts
+of their fields. Only different lines with a part in common are compared.
 
 A template recurs when it stands in several documents. All but the smallest
 ``doc_id`` lose its lines. Near-duplicates of another document stay whole, so
@@ -20,11 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.components import connected_components, in_blocks, whole_groups
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.storage import stored
 from panelcast.llm.words import mix, slices, sums, words_of
 
 DEPTH, FIELDS = 3, 16
+BLOCK_LINES = 10_000
 VARIABLE = r"[0-9]|@|://|^www\."
 
 
@@ -66,23 +72,68 @@ def _lines(least_words: int):
     return run
 
 
+def _parts(constant: float):
+    """A key for each part of a line's fields; there is one part more than fields may differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf, fields = batch["leaf"].to_numpy().view(np.uint64), batch["fields"].flatten().to_numpy().view(np.uint32).reshape(-1, FIELDS)
+            used = np.minimum(FIELDS, batch["n_words"].to_numpy())
+            slack = used - np.ceil(constant * used).astype(np.int32)
+            for part in range(int(slack.max(initial=0)) + 1):
+                own = np.flatnonzero((slack > 0) & (slack >= part))
+                key = mix(leaf[own] + np.uint64(part))
+                for k in range(FIELDS):
+                    inside = k % (slack[own] + 1) == part
+                    key[inside] = mix(key[inside] + fields[own[inside], k])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch["line"].take(pa.array(own)), pa.array(slack[own])], ["part", "line", "slack"])
+
+    return run
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per group, links each line to the first that it reaches over lines that differ in at most ``slack`` fields."""
+    for table, starts in whole_groups(batches, ["part", "i", "j"]):
+        lines, slack = table["line"].to_numpy(), table["slack"].to_numpy()
+        fields = table["fields"].combine_chunks().flatten().to_numpy().reshape(-1, FIELDS)
+        a, b = [], []
+        for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(lines)]):
+            left = np.arange(start, stop)
+            while len(left) > 1:
+                first, left = left[0], left[1:]
+                reached = [first]
+                while reached and len(left):
+                    near = (fields[left] != fields[reached.pop()]).sum(axis=1) <= slack[start]
+                    reached += left[near].tolist()
+                    a.append(left[near])
+                    b.append(np.full(len(a[-1]), first))
+                    left = left[~near]
+        if a:
+            yield pa.RecordBatch.from_arrays([pa.array(lines[np.concatenate(a)]), pa.array(lines[np.concatenate(b)])], ["a", "b"])
+
+
+def _templates(lines: DataFrame, constant: float) -> DataFrame:
+    """``(line, template)`` of every line that is linked with a different one."""
+    spread = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("leaf")
+    varied = stored(lines.join(spread, "leaf").select("line", "leaf", "n_words", "fields").dropDuplicates(["line"]), "varied-lines")
+    parts = varied.mapInArrow(_parts(constant), "part bigint, line bigint, slack int")
+    shared = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = parts.join(shared, "part").join(varied.select("line", "fields"), "line")
+    met = in_blocks(met, "line", F.col("n") / BLOCK_LINES).drop("n").repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
+    return connected_components(met.mapInArrow(_alike, "a bigint, b bigint")).toDF("line", "template")
+
+
 def recurring_lines(docs: DataFrame, least_docs: int = 2, least_words: int = 8, constant: float = 0.75) -> DataFrame:
     """``(doc_id, place, n_words, template, first_doc)`` of every line that recurs.
 
     ``place`` counts a text's lines from 0. Lines of under ``least_words`` words
     are never templates: they recur by chance. ``constant`` is the share of
-    fields that must agree for a leaf to be one template.
+    fields in which two lines must agree to be linked.
     """
     schema = "doc_id bigint, place int, n_words int, leaf bigint, line bigint, fields array<int>"
     lines = stored(docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null").mapInArrow(_lines(least_words), schema), "lines")
-
-    spread = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("leaf")
-    ends = [f(F.get("fields", F.lit(k))) for k in range(FIELDS) for f in (F.min, F.max)]
-    agree = sum((low == high).cast("int") for low, high in zip(ends[::2], ends[1::2]))
-    used = F.least(F.lit(FIELDS), F.max("n_words"))
-    general = lines.join(spread, "leaf").groupBy("leaf").agg((agree - FIELDS + used >= constant * used).alias("general")).where("general")
-    keyed = lines.drop("fields").join(general, "leaf", "left")
-    keyed = keyed.withColumn("template", F.when(F.col("general"), F.col("leaf")).otherwise(F.col("line"))).drop("general", "leaf", "line")
+    named = _templates(lines, constant)
+    keyed = lines.drop("leaf", "fields").join(named, "line", "left").withColumn("template", F.coalesce("template", "line")).drop("line")
     common = keyed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n"))
     common = common.where("first_doc < last_doc")
     if least_docs > 2:
