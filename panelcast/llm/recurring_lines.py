@@ -9,9 +9,14 @@ templates, and lines that fit none of them change nothing.
 Two lines that may differ in ``k`` fields agree on at least one of ``k + 1`` parts
 of their fields. Only different lines with a part in common are compared.
 
-A template recurs when it stands in several documents. All but the smallest
-``doc_id`` lose its lines. Near-duplicates of another document stay whole, so
-that their removal still finds them.
+A template recurs when it stands in several documents. Short lines recur by
+chance as well, so they have to be equal and to stand in more documents, the
+more the shorter they are. Short lines without a letter, such as rules and
+closing brackets, give a text its form and stay.
+
+All documents but that with the smallest ``doc_id`` lose the lines of a recurring
+template. Near-duplicates of another document stay whole, so that their removal
+still finds them.
 """
 
 from __future__ import annotations
@@ -34,7 +39,7 @@ BLOCK_LINES = 10_000
 VARIABLE = r"[0-9]|@|://|^www\."
 
 
-def _lines(least_words: int):
+def _lines(long_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -42,6 +47,7 @@ def _lines(least_words: int):
                 starts = lists.offsets.to_numpy()
                 words = words_of(lists.flatten())
                 variable = pc.match_substring_regex(words.vocabulary, VARIABLE).to_numpy(zero_copy_only=False)[words.codes]
+                letters = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)[words.codes]
                 token, owner, n = words.hashes()[words.codes], words.owners, words.counts
                 token[variable & (2 * sums(variable.astype(np.int64), words.starts) <= n)[owner]] = 0
                 place = np.arange(len(token)) - words.starts[owner]
@@ -58,13 +64,13 @@ def _lines(least_words: int):
                 for k in range(FIELDS):
                     line = mix(line + fields[:, k])
                 text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-                long = np.flatnonzero(n >= least_words)
-                short = (fields[long] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                told = np.flatnonzero((n >= long_words) | (sums(letters.astype(np.int64), words.starts) > 0))
+                short = (fields[told] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["doc_id"].take(pa.array(text[long])), pa.array((np.arange(len(n)) - starts[text])[long].astype(np.int32)),
-                        pa.array(n[long].astype(np.int32)), pa.array(leaf[long].view(np.int64)), pa.array(line[long].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1, dtype=np.int32) * FIELDS), pa.array(short.ravel())),
+                        part["doc_id"].take(pa.array(text[told])), pa.array((np.arange(len(n)) - starts[text])[told].astype(np.int32)),
+                        pa.array(n[told].astype(np.int32)), pa.array(leaf[told].view(np.int64)), pa.array(line[told].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(told) + 1, dtype=np.int32) * FIELDS), pa.array(short.ravel())),
                     ],
                     ["doc_id", "place", "n_words", "leaf", "line", "fields"],
                 )
@@ -123,24 +129,26 @@ def _templates(lines: DataFrame, constant: float) -> DataFrame:
     return connected_components(met.mapInArrow(_alike, "a bigint, b bigint")).toDF("line", "template")
 
 
-def recurring_lines(docs: DataFrame, least_docs: int = 2, least_words: int = 8, constant: float = 0.75) -> DataFrame:
+def recurring_lines(docs: DataFrame, least_docs: int = 2, long_words: int = 8, constant: float = 0.75) -> DataFrame:
     """``(doc_id, place, n_words, template, first_doc)`` of every line that recurs.
 
-    ``place`` counts a text's lines from 0. Lines of under ``least_words`` words
-    are never templates: they recur by chance. ``constant`` is the share of
-    fields in which two lines must agree to be linked.
+    ``place`` counts a text's lines from 0. ``least_docs`` documents have to hold a
+    line of ``long_words`` words or more; one of half as many words needs four times
+    the documents. ``constant`` is the share of fields in which two long lines must
+    agree to be linked.
     """
     schema = "doc_id bigint, place int, n_words int, leaf bigint, line bigint, fields array<int>"
-    lines = stored(docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null").mapInArrow(_lines(least_words), schema), "lines")
-    named = _templates(lines, constant)
+    lines = stored(docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null").mapInArrow(_lines(long_words), schema), "lines")
+    named = _templates(lines.where(F.col("n_words") >= long_words), constant)
     keyed = lines.drop("leaf", "fields").join(named, "line", "left").withColumn("template", F.coalesce("template", "line")).drop("line")
-    common = keyed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n"))
-    common = common.where("first_doc < last_doc")
-    if least_docs > 2:
-        counted = keyed.join(common.where(F.col("n") >= least_docs).select("template"), "template")
-        counted = counted.select("template", "doc_id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
-        common = common.join(counted.where(F.col("docs") >= least_docs), "template")
-    return keyed.join(common.select("template", "first_doc"), "template")
+    keyed = keyed.withColumn("least", F.ceil(least_docs * F.pow(F.greatest(F.lit(1.0), long_words / F.col("n_words")), F.lit(2))))
+    common = keyed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
+    common = common.where("first_doc < last_doc and n >= least")
+    # Two documents are told by the smallest and largest id; only templates that need more have theirs counted.
+    counted = keyed.where("least > 2").join(common.where("least > 2").select("template"), "template")
+    counted = counted.select("template", "doc_id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
+    common = common.join(counted, "template", "left").where("least <= 2 or docs >= least")
+    return keyed.drop("least").join(common.select("template", "first_doc"), "template")
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
