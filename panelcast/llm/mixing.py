@@ -47,8 +47,9 @@ def water_fill(sources: DataFrame, total: Column, epochs: float) -> DataFrame:
 def plan_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), percent: float = 150, epochs: float = 2, seed: int = 7) -> DataFrame:
     """One row per source: its size, target, whole repetitions and which documents get one more.
 
-    Those are the documents whose seeded hash is at most ``last``, and ``filler``,
-    the document that best fills what is then left of the target.
+    Those are the documents that fit in what is left of the target as they come
+    in order of their seeded hash. Each of ``ranges`` takes the documents of at
+    most ``left`` words between the hashes ``after`` and ``next``.
     """
     keys = docs.select(F.col("source"), F.col("doc_id").cast("bigint").alias("doc_id"), size.cast("bigint").alias("size"))
     keys = stored(keys.withColumn("hash", draw(seed)), "sizes")
@@ -60,23 +61,35 @@ def plan_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2,
     plan = plan.withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int"))
     plan = plan.withColumn("more", F.col("target") - F.col("whole") * F.col("source_size"))
 
-    # The slot in which the fraction ends, and then the last document in that slot that still fits.
-    run = slots.withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("slot")))
-    run = run.join(plan.select(F.col("source").alias("s"), "more"), F.col("source").eqNullSafe(F.col("s")))
-    edge = run.where("upto > more").groupBy("source").agg(F.min(F.struct("slot", (F.col("upto") - F.col("size")).alias("before"), "more")).alias("edge"))
-    edge = edge.select(F.col("source").alias("s"), "edge.*")
-    inside = keys.join(edge, F.col("source").eqNullSafe(F.col("s")) & (slot == F.col("slot"))).withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("hash")))
-    last = inside.where("upto <= more").groupBy("source").agg(F.max("hash").alias("at"), F.max("upto").alias("upto"))
-    cut = edge.join(last.withColumnRenamed("source", "t"), F.col("s").eqNullSafe(F.col("t")), "left").select(
-        "s", F.coalesce("at", F.shiftleft("slot", 51) - 1).alias("last"), (F.col("more") - F.coalesce("upto", "before")).alias("left")
-    )
-    open_ = keys.join(cut, F.col("source").eqNullSafe(F.col("s"))).where("hash > last and size > 0 and size <= left")
-    filler = open_.groupBy("source").agg(F.max(F.struct("size", "hash", "doc_id")).alias("best")).select(F.col("source").alias("t"), F.col("best.doc_id").alias("filler"))
-    cut = cut.join(filler, F.col("s").eqNullSafe(F.col("t")), "left").select("s", "last", "filler")
-    plan = plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left")
-    part = F.col("more") >= 1  # less than a word is nothing to take
-    last, filler = F.when(part, F.col("last")).otherwise(-1), F.when(part, F.col("filler"))
-    return plan.select("source", "source_size", "target", "whole", F.coalesce(last, F.lit(-1)).alias("last"), filler.alias("filler"))
+    # Less than a word is nothing to take.
+    ranges, state = None, plan.where("more >= 1").select(F.col("source").alias("s"), F.lit(-1).cast("bigint").alias("after"), F.col("more").alias("left"))
+    while ranges is None or not state.isEmpty():
+        taken = stored(_next_range(keys, state), "ranges")
+        ranges = taken if ranges is None else ranges.union(taken)
+        state = taken.where("next is not null and rest >= 1").select("s", F.col("next").alias("after"), F.col("rest").alias("left"))
+    ranges = ranges.groupBy("s").agg(F.collect_list(F.struct("after", "next", "left")).alias("ranges"))
+    plan = plan.join(ranges, F.col("source").eqNullSafe(F.col("s")), "left")
+    return plan.select("source", "source_size", "target", "whole", "ranges")
+
+
+def _next_range(keys: DataFrame, state: DataFrame) -> DataFrame:
+    """Per source of ``state (s, after, left)``, the documents after a hash that fit before the first that does not.
+
+    Adds ``next``, the hash of that document or null, and ``rest``, what is then
+    left. Sources without a document that could fit are left out.
+    """
+    slot = F.shiftright("hash", 51)
+    fit = keys.join(state, F.col("source").eqNullSafe(F.col("s"))).where("hash > after and size > 0 and size <= left").withColumn("slot", slot)
+    slots = fit.groupBy("s", "after", "left", "slot").agg(F.sum("size").alias("size"))
+    slots = slots.withColumn("upto", F.sum("size").over(Window.partitionBy("s").orderBy("slot")))
+    # The slot in which the rest ends, and then the first document in that slot that does not fit.
+    edge = slots.groupBy("s", "after", "left").agg(F.min(F.when(F.col("upto") > F.col("left"), F.struct(F.col("slot").alias("last"), (F.col("upto") - F.col("size")).alias("before")))).alias("edge"))
+    ends = edge.select(F.col("s").alias("t"), "edge.*")
+    inside = fit.select("s", "slot", "hash", "size", "left").join(ends, F.col("s").eqNullSafe(F.col("t")) & (F.col("slot") == F.col("last")))
+    inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("s").orderBy("hash")))
+    over = F.col("upto") > F.col("left")
+    stop = inside.groupBy(F.col("s").alias("t")).agg(F.min(F.when(over, F.col("hash"))).alias("next"), F.coalesce(F.max(F.when(~over, F.col("upto"))), F.min("before")).alias("sum"))
+    return edge.join(stop, F.col("s").eqNullSafe(F.col("t")), "left").select("s", "after", "left", "next", (F.col("left") - F.col("sum")).alias("rest"))
 
 
 def draw(seed: int) -> Column:
@@ -89,11 +102,13 @@ def mix(docs: DataFrame, size: Column | None = None, seed: int = 7, **limits) ->
 
     ``size`` is what a document counts for, the words of ``text`` by default.
     Null is a source of its own, the last. Null, empty and blank texts have no
-    words and change nothing. Rows with equal ``doc_id`` are taken alike. Columns
+    words and change nothing. Rows with equal ``doc_id`` and size are taken alike. Columns
     of ``docs`` with the names of the added ones are replaced.
     """
-    plan = stored(plan_mix(docs, text_size() if size is None else size, seed=seed, **limits), "mix").withColumnRenamed("source", "_source")
-    docs = docs.drop("copies", "source_size", "target")
-    extra = (draw(seed) <= F.col("last")) | F.coalesce(F.col("doc_id") == F.col("filler"), F.lit(False))
+    size = text_size() if size is None else size
+    plan = stored(plan_mix(docs, size, seed=seed, **limits), "mix").withColumnRenamed("source", "_source")
+    docs = docs.withColumns({"_size": size.cast("bigint"), "_hash": draw(seed)}).drop("copies", "source_size", "target")
+    inside = lambda r: (F.col("_hash") > r["after"]) & (r["next"].isNull() | (F.col("_hash") < r["next"])) & (F.col("_size") <= r["left"])
+    extra = F.coalesce(F.exists("ranges", inside), F.lit(False))
     out = docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    return out.withColumn("copies", F.col("whole") + extra.cast("int")).drop("_source", "whole", "last", "filler")
+    return out.withColumn("copies", F.col("whole") + extra.cast("int")).drop("_source", "_size", "_hash", "whole", "ranges")
