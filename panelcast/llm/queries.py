@@ -113,7 +113,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archives")
     web_archive.write_archives(read(spark, source_dir, "pages"), path)
     captures = web_archive.assemble_captures(web_archive.read_records(spark, path)).select(
-        F.col("response.record_id").alias("record_id"), F.expr("cast(filter(metadata.fields, f -> f.key = 'page-id')[0].value as bigint)").alias("page_id"),
+        F.col("response.record_id").alias("record_id"), F.expr("cast(get(filter(metadata.fields, f -> f.key = 'page-id'), 0).value as bigint)").alias("page_id"),
         "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_to_id"),
     )
     captures = stored(captures, "captures")

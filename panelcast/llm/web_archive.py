@@ -49,7 +49,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Of equal payloads of at least ``least_revisit_bytes`` bytes, the smallest
     ``page_id`` is the response and the others revisit it. A null html is an
-    empty payload, a null url leaves the target out. Page ids should be unique.
+    empty payload, a null url leaves the target out, and a null page id the
+    page-id field. Page ids should be unique.
     """
     url = F.regexp_replace("url", r"[\r\n]+", "%0A")
     payload = F.coalesce("html", F.lit(""))
@@ -58,8 +59,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     first = rows.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
     rows = rows.join(first, "digest", "left").withColumn("revisit", F.coalesce(F.col("first") < F.col("page_id"), F.lit(False)))
 
+    rows = rows.withColumn("key", F.coalesce(F.col("page_id").cast("string"), F.expr("uuid()")))
     name = lambda page, kind: F.concat(F.lit("<urn:capture:"), page.cast("string"), F.lit(f":{kind}>"))
-    own, target, when = name(F.col("page_id"), "response"), F.col("url"), F.lit(date)
+    own, target, when = name(F.col("key"), "response"), F.col("url"), F.lit(date)
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("size").cast("string"), F.lit(END + END))
     response = _record(
         F.when(F.col("revisit"), "revisit").otherwise("response"),
@@ -74,13 +76,13 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     )
     request = _record(
         "request",
-        {"WARC-Record-ID": name(F.col("page_id"), "request"), "WARC-Date": when, "WARC-Target-URI": target, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/http;msgtype=request")},
+        {"WARC-Record-ID": name(F.col("key"), "request"), "WARC-Date": when, "WARC-Target-URI": target, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/http;msgtype=request")},
         F.concat(F.lit("GET "), F.coalesce(target, F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")),
     )
     metadata = _record(
         "metadata",
-        {"WARC-Record-ID": name(F.col("page_id"), "metadata"), "WARC-Date": when, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/warc-fields")},
-        F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(END)),
+        {"WARC-Record-ID": name(F.col("key"), "metadata"), "WARC-Date": when, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/warc-fields")},
+        F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(END)), F.lit("")),
     )
     close = END + END
     # Each row ends in the line separator, which is what closes a record.
