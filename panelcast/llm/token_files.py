@@ -26,8 +26,8 @@ from panelcast.llm.words import gather, slices, sums, words_of
 
 SHARD_IDS = 1_000_000
 KEPT_WORDS = 1_000_000
-#: Rules made in one pass over a shard, passes, and the least count that earns a rule.
-PASS_RULES, PASSES, LEAST_COUNT = 2000, 8, 16
+#: Most rules made in one pass over a shard, and the least count that earns a rule.
+PASS_RULES, LEAST_COUNT = 2000, 16
 
 SHARDS = (
     "part int, start bigint, n_ids bigint, doc_ids array<bigint>, doc_symbols array<int>, doc_tokens array<int>, "
@@ -103,7 +103,7 @@ def _tokenizer(content: str) -> WordTokenizer:
 
 
 def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
-    """Replaces frequent pairs; no pair crosses a position marked in ``last`` (the end of a document).
+    """Replaces pairs until none is left that occurs ``LEAST_COUNT`` times; no pair crosses a position marked in ``last`` (the end of a document).
 
     Returns the symbols, which of them end a document, the first rule's symbol
     and the rules, each a pair of symbols. One pass replaces many pairs at once:
@@ -112,9 +112,7 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     symbols, first = ids.astype(np.uint64), int(ids.max()) + 1 if len(ids) else 0
     rules: list[tuple[int, int]] = []
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
         ordered = np.sort(pairs[~last[:-1]])
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True]))) if len(ordered) else np.zeros(1, int)

@@ -107,3 +107,11 @@ def test_grammar_reads_any_range():
     shard = token_files.Shard(first, rules.tobytes(), token_files.rule_lengths(first, rules).tobytes(), symbols.tobytes())
     for start, stop in ((0, len(ids)), (0, 1), (3, 3), (10, 1200), (len(ids) - 1, len(ids))):
         assert np.array_equal(shard.ids(start, stop), ids[start:stop])
+
+
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.arange(1000, dtype=np.uint32), 20)
+    last = np.zeros(len(ids), bool)
+    last[999::1000] = True
+    symbols, ends, first, rules = token_files.compress(ids, last)
+    assert len(symbols) == 20 and ends.all() and len(rules) == 999
