@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
 
+#: Members of a large group that every block of it is compared with.
+ANCHORS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; the component is its smallest node.
@@ -43,17 +46,48 @@ def _settle(links: DataFrame) -> tuple[DataFrame, tuple]:
     return out, (seen.get.get("n"), seen.get.get("digest"))
 
 
-def in_blocks(df: DataFrame, member: str, blocks: Column) -> DataFrame:
-    """Deals each group over pairs of ``blocks`` so that any two members meet in some pair ``(i, j)``.
+def linked_within_groups(members: DataFrame, group: str, member: str, compare: Callable) -> DataFrame:
+    """``(node, component)`` of the members that ``compare`` links within their groups.
+
+    ``members`` has the columns ``group`` and ``member``, ``blocks`` (the size of the
+    group in blocks, alike for all its members) and what ``compare`` needs.
+    ``compare`` takes Arrow batches sorted by ``group``, ``i`` and ``j``, and links
+    (``a``, ``b``) members that share all three.
 
-    A group of one block stays whole. No task ever holds more than two blocks.
+    A group of up to one block is compared whole. A larger one is dealt over
+    blocks, and a few of its members, the anchors, are copied to all of them. What
+    ends up in the group's largest component need not be compared again, so only
+    the rest then meets every other block. Every pair of members is compared or
+    already connected, and no task holds more than two blocks.
     """
-    own = F.pmod(F.xxhash64(F.col(member)), F.col("_blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("_blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-    )
-    return df.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(blocks).cast("int"))).select("*", F.inline(pairs)).drop("_blocks")
+    members = members.withColumn("blocks", F.greatest(F.lit(1), F.ceil("blocks")).cast("int"))
+    large = members.where("blocks > 1")
+    smallest = F.array(*(F.min_by(member, F.xxhash64(F.col(member), F.lit(k))) for k in range(ANCHORS)))
+    anchors = stored(large.groupBy(group).agg(smallest.alias("anchors")), "anchors")
+    own = F.pmod(F.xxhash64(member), "blocks").cast("int")
+    dealt = F.when(F.array_contains("anchors", F.col(member)), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    first = members.join(anchors, group, "left").withColumn("i", F.explode(dealt)).withColumn("j", F.col("i"))
+    found = connected_components(_compared(first.drop("anchors", "blocks"), group, compare))
+    if anchors.isEmpty():
+        return found
+
+    named = large.join(found.withColumnRenamed("node", member), member, "left").withColumn("component", F.coalesce("component", member))
+    sizes = named.groupBy(group, "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy(group).agg(F.max_by("component", "n").alias("main"), F.max("n").alias("linked"), F.sum("n").alias("n"))
+    sizes = stored(sizes.where("linked < n"), "unlinked")
+    if sizes.isEmpty():
+        return found
+    rest = F.ceil(F.col("blocks") * (1 - F.col("linked") / F.col("n"))).cast("int")
+    named = named.join(sizes, group).withColumn("rest", rest).withColumn("settled", F.col("component") == F.col("main"))
+    own = F.when(F.col("settled"), F.col("rest") + F.pmod(F.xxhash64(member), "blocks")).otherwise(F.pmod(F.xxhash64(member), "rest")).cast("int")
+    meets = F.sequence(F.lit(0), F.col("rest") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("blocks")))
+    pairs = F.transform(meets, lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
+    second = named.withColumn("own", own).select("*", F.inline(pairs)).select(*members.drop("blocks").columns, "i", "j")
+    return connected_components(found.toDF("a", "b").unionByName(_compared(second, group, compare)))
+
+
+def _compared(dealt: DataFrame, group: str, compare: Callable) -> DataFrame:
+    return dealt.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j").mapInArrow(compare, "a bigint, b bigint")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -14,8 +14,9 @@ at least 0.8 are linked, and linked documents form groups.
 4. The whole texts of a candidate group are compared exactly, and the links
    that hold give the final groups.
 
-Large buckets and groups are dealt over pairs of blocks, so a task holds at most
-two blocks, and each writes one row per document at most, never all pairs.
+Large buckets and groups are dealt over blocks; what is linked there isn't compared
+again. A task holds at most two blocks and writes one row per document at most,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -29,15 +30,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import connected_components, in_blocks, whole_groups
+from panelcast.llm.components import linked_within_groups, whole_groups
 from panelcast.llm.storage import stored
 from panelcast.llm.words import distinct_windows, mix, roots, slices, words_of
 
 BANDS, ROWS = 40, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
-BLOCK_DOCS = 1000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_DOCS = 500
+BLOCK_SHINGLES = 500_000
 
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -145,7 +146,7 @@ def _confirmed(shingle_words: int, percent: int):
     """Per candidate group, links documents whose whole sets reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["component", "i", "j"]):
+        for table, starts in whole_groups(batches, ["candidate", "i", "j"]):
             a, b = [], []
             for start, stop in zip(starts, np.append(starts[1:], table.num_rows)):
                 part = table.slice(start, stop - start)
@@ -180,15 +181,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = banded.join(shared, "band").join(distinct.select("doc_id", "sketch"), "doc_id")
-    met = in_blocks(met, "doc_id", F.col("n") / BLOCK_DOCS).drop("n").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    candidates = connected_components(met.mapInArrow(_similar_sketches(sketch_limit(percent)), "a bigint, b bigint"))
-
-    grouped = candidates.withColumnRenamed("node", "doc_id").join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    sizes = grouped.groupBy("component").agg((F.count(F.lit(1)) / BLOCK_DOCS).alias("docs"), (F.sum("n_shingles") / BLOCK_SHINGLES).alias("shingles"))
-    grouped = grouped.join(sizes, "component").drop("n_shingles")
-    whole = in_blocks(grouped.join(docs, "doc_id"), "doc_id", F.greatest("docs", "shingles")).drop("docs", "shingles")
-    whole = whole.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
-    groups = connected_components(whole.mapInArrow(_confirmed(shingle_words, percent), "a bigint, b bigint"))
+    met = met.withColumn("blocks", F.col("n") / BLOCK_DOCS).drop("n")
+    candidates = linked_within_groups(met, "band", "doc_id", _similar_sketches(sketch_limit(percent)))
+
+    grouped = candidates.toDF("doc_id", "candidate").join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    grouped = grouped.join(grouped.groupBy("candidate").agg(blocks.alias("blocks")), "candidate").drop("n_shingles")
+    groups = linked_within_groups(grouped.join(docs, "doc_id"), "candidate", "doc_id", _confirmed(shingle_words, percent))
 
     named = first.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("set_id", F.coalesce("component", "first").alias("component_id"))

@@ -15,8 +15,9 @@ more the shorter they are. Short lines without a letter, such as rules and
 closing brackets, give a text its form and stay.
 
 All documents but that with the smallest ``doc_id`` lose the lines of a recurring
-template. Near-duplicates of another document stay whole, so that their removal
-still finds them.
+template. A group of near-duplicates counts as one document: a template has to
+stand in other documents too, and then all members lose it alike. So copies stay
+copies, and their removal still finds them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import connected_components, in_blocks, whole_groups
+from panelcast.llm.components import linked_within_groups, whole_groups
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.storage import stored
 from panelcast.llm.words import mix, slices, sums, words_of
@@ -125,45 +126,51 @@ def _templates(lines: DataFrame, constant: float) -> DataFrame:
     parts = varied.mapInArrow(_parts(constant), "part bigint, line bigint, slack int")
     shared = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = parts.join(shared, "part").join(varied.select("line", "fields"), "line")
-    met = in_blocks(met, "line", F.col("n") / BLOCK_LINES).drop("n").repartition("part", "i", "j").sortWithinPartitions("part", "i", "j")
-    return connected_components(met.mapInArrow(_alike, "a bigint, b bigint")).toDF("line", "template")
+    met = met.withColumn("blocks", F.col("n") / BLOCK_LINES).drop("n")
+    return linked_within_groups(met, "part", "line", _alike).toDF("line", "template")
+
+
+def _recurring(lines: DataFrame, owner: str) -> DataFrame:
+    """``lines`` whose template stands in at least ``least`` owners, and ``first_doc``, the smallest of these."""
+    common = lines.groupBy("template").agg(F.min(owner).alias("first_doc"), F.max(owner).alias("last"), F.count(F.lit(1)).alias("n"), F.max("least").alias("need"))
+    common = common.where("first_doc < last and n >= need")
+    # Two owners are told by the smallest and largest id; only templates that need more have theirs counted.
+    counted = lines.where("least > 2").join(common.where("need > 2").select("template"), "template")
+    counted = counted.select("template", owner).distinct().groupBy("template").agg(F.count(F.lit(1)).alias("owners"))
+    common = common.join(counted, "template", "left").where("need <= 2 or owners >= need")
+    return lines.join(common.select("template", "first_doc"), "template")
 
 
 def recurring_lines(docs: DataFrame, least_docs: int = 2, long_words: int = 8, constant: float = 0.75) -> DataFrame:
-    """``(doc_id, place, n_words, template, first_doc)`` of every line that recurs.
+    """``(doc_id, place, n_words, least, template, first_doc)`` of every line that recurs.
 
     ``place`` counts a text's lines from 0. ``least_docs`` documents have to hold a
     line of ``long_words`` words or more; one of half as many words needs four times
-    the documents. ``constant`` is the share of fields in which two long lines must
-    agree to be linked.
+    the documents; ``least`` is that number. ``constant`` is the share of fields in
+    which two long lines must agree to be linked.
     """
     schema = "doc_id bigint, place int, n_words int, leaf bigint, line bigint, fields array<int>"
     lines = stored(docs.selectExpr("cast(doc_id as bigint) doc_id", "text").where("doc_id is not null").mapInArrow(_lines(long_words), schema), "lines")
     named = _templates(lines.where(F.col("n_words") >= long_words), constant)
     keyed = lines.drop("leaf", "fields").join(named, "line", "left").withColumn("template", F.coalesce("template", "line")).drop("line")
-    keyed = keyed.withColumn("least", F.ceil(least_docs * F.pow(F.greatest(F.lit(1.0), long_words / F.col("n_words")), F.lit(2))))
-    common = keyed.groupBy("template").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
-    common = common.where("first_doc < last_doc and n >= least")
-    # Two documents are told by the smallest and largest id; only templates that need more have theirs counted.
-    counted = keyed.where("least > 2").join(common.where("least > 2").select("template"), "template")
-    counted = counted.select("template", "doc_id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("docs"))
-    common = common.join(counted, "template", "left").where("least <= 2 or docs >= least")
-    return keyed.drop("least").join(common.select("template", "first_doc"), "template")
+    return _recurring(keyed.withColumn("least", F.ceil(least_docs * F.pow(F.greatest(F.lit(1.0), long_words / F.col("n_words")), F.lit(2)))), "doc_id")
 
 
 def drop_recurring_lines(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    Near-duplicates of another document stay whole, as do null texts, which have
-    no lines. ``n_chars``, where present, is not recomputed here. Repeated rows
-    come back repeated, each treated alike.
+    Columns of these two names are replaced. Null texts have no lines and stay
+    null. ``n_chars``, where present, is not recomputed here. Repeated rows come
+    back repeated, each treated alike; rows without a ``doc_id`` stay whole.
     """
-    found = recurring_lines(docs, **limits).where("doc_id != first_doc")
-    linked = near_duplicates(docs.where("doc_id is not null")).where("not kept")
-    copies = linked.select("doc_id").union(linked.select("component_id")).distinct()
-    gone = found.groupBy("doc_id").agg(F.collect_set("place").alias("_places")).join(copies, "doc_id", "left_anti")
-    lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_places", k)), "\n")
-    out = docs.join(gone.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
-    out = out.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0))).withColumn("n_dropped", F.when(F.col("_places").isNotNull(), F.size("_places")).otherwise(0))
-    return out.withColumn("text", F.when(F.col("_places").isNotNull(), kept).otherwise(F.col("text"))).drop("_doc_id", "_places")
+    groups = near_duplicates(docs.where("doc_id is not null")).where("not kept").select("doc_id", "component_id").distinct()
+    found = recurring_lines(docs, **limits).drop("first_doc").join(groups, "doc_id", "left")
+    found = stored(found.withColumn("owner", F.coalesce("component_id", "doc_id")), "recurring-lines")
+    gone = _recurring(found, "owner").where("owner != first_doc")
+    gone = gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("_places")).withColumnRenamed("doc_id", "_doc_id")
+    out = docs.join(gone, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_lines", F.split("text", "\n", -1))
+    out = out.withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0))).withColumn("n_dropped", F.coalesce(F.size("_places"), F.lit(0)))
+    # What stands between one dropped line and the next is taken as a whole.
+    before, after = F.concat(F.array(F.lit(-1)), "_places"), F.concat("_places", F.array("n_lines"))
+    kept = F.array_join(F.flatten(F.zip_with(before, after, lambda a, b: F.slice("_lines", a + 2, b - a - 1))), "\n")
+    return out.withColumn("text", F.when(F.col("_places").isNotNull(), kept).otherwise(F.col("text"))).drop("_doc_id", "_places", "_lines")

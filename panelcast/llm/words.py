@@ -54,8 +54,9 @@ def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_B
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Splits texts into words; null and blank texts have none. ``lower`` folds A-Z only."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    texts = pc.fill_null(texts, "")
+    # Folded before the cast: Arrow's ascii_lower misreads a slice that was cast to large strings.
+    lists = pc.ascii_split_whitespace((pc.ascii_lower(texts) if lower else texts).cast(pa.large_string()))
     offsets = lists.offsets.to_numpy().astype(np.int64)
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)

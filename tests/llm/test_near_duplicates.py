@@ -47,6 +47,33 @@ def test_drifting_copies_match_all_pairs_in_blocks(spark, monkeypatch):
     assert result(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))) == groups(rows)
 
 
+def test_texts_of_many_megabytes_in_one_partition(spark):
+    # Upper-case letters, and far more text than workers take at once.
+    rng, rows = random.Random(11), []
+    for k in range(12):
+        words = [f"W{rng.randrange(10**6)}" for _ in range(90_000)]
+        rows.append((2 * k, " ".join(words)))
+        words[:: 40 if k % 2 else 7] = ["x"] * len(words[:: 40 if k % 2 else 7])
+        rows.append((2 * k + 1, " ".join(words).lower()))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert result(near_duplicates.near_duplicates(docs)) == groups(rows)
+
+
+def test_a_large_group_with_outliers_in_blocks(spark, monkeypatch):
+    # Made-up copies of one text; some resemble only each other, some only one member.
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 20)
+    rng, base = random.Random(12), [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(300):
+        text = list(base)
+        text[k % 200] = f"own{k}"
+        if k % 30 == 0:
+            text[20:26] = [f"far{k % 60}x{j}" for j in range(6)]
+            text[100:112] = [f"off{k}x{j}" for j in range(12)]
+        rows.append((rng.randrange(10**9), " ".join(text)))
+    assert result(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))) == groups(rows)
+
+
 def test_no_rows(no_docs):
     assert near_duplicates.near_duplicates(no_docs).collect() == []
 
