@@ -67,7 +67,7 @@ def linked_within_groups(members: DataFrame, group: str, member: str, compare: C
     own = F.pmod(F.xxhash64(member), "blocks").cast("int")
     dealt = F.when(F.array_contains("anchors", F.col(member)), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
     first = members.join(anchors, group, "left").withColumn("i", F.explode(dealt)).withColumn("j", F.col("i"))
-    found = connected_components(_compared(first.drop("anchors", "blocks"), group, compare))
+    found = connected_components(_compared(first.drop("anchors", "blocks"), group, member, compare))
     if anchors.isEmpty():
         return found
 
@@ -83,11 +83,13 @@ def linked_within_groups(members: DataFrame, group: str, member: str, compare: C
     meets = F.sequence(F.lit(0), F.col("rest") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("blocks")))
     pairs = F.transform(meets, lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
     second = named.withColumn("own", own).select("*", F.inline(pairs)).select(*members.drop("blocks").columns, "i", "j")
-    return connected_components(found.toDF("a", "b").unionByName(_compared(second, group, compare)))
+    return connected_components(found.toDF("a", "b").unionByName(_compared(second, group, member, compare)))
 
 
-def _compared(dealt: DataFrame, group: str, compare: Callable) -> DataFrame:
-    return dealt.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j").mapInArrow(compare, "a bigint, b bigint")
+def _compared(dealt: DataFrame, group: str, member: str, compare: Callable) -> DataFrame:
+    # Members are linked to the first they reach. One order for all groups makes groups of the same members give the same links.
+    order = F.xxhash64(F.col(member), F.lit(0))
+    return dealt.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j", order).mapInArrow(compare, "a bigint, b bigint")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -1,16 +1,17 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``pages``.
+"""The corpus operators applied to the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Each function takes ``(spark, source_dir)`` and reads its whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, fingerprints, mixing, near_duplicates, quality, recurring_lines, token_counts, token_files, toxicity, web_archive
+from panelcast.llm import byte_bpe, fingerprints, mixing, near_duplicates, quality, recurring_lines, token_counts, token_files, toxicity, vector_codes, web_archive
 from panelcast.llm.storage import read, stored
 from panelcast.session import fresh_dir
 
@@ -119,3 +120,14 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     captures = stored(captures, "captures")
     first = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"))
     return captures.join(first, "refers_to_id", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes every vector with codebooks fitted to all vectors, and sums the error of each label."""
+    vectors = read(spark, source_dir, "embeddings")
+    books = vector_codes.train(vectors)
+    coded = stored(vector_codes.encode(vectors, books), "codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    out = coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return out.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
