@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.constants import TERMS, term_column
@@ -142,6 +144,35 @@ def export_interest_json(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored-table jobs
 
 
+_EXPORTS = "table string, run_ids array<int>, rows bigint"
+
+
+def interest_path(spark: SparkSession, dest: str) -> str:
+    """The folder of the stored interest history: ``dest/interest``, or the last rebuilt table where there is one."""
+    return sinks.current_version(spark, f"{dest}/rebuilt") or f"{dest}/interest"
+
+
+def _exports(spark: SparkSession, dest: str) -> list[Row]:
+    """What was exported of the current history: the runs covered and the table's rows at that time."""
+    log = sinks.read_if_exists(spark, f"{dest}/_exports", _EXPORTS)
+    return [] if log is None else log.where(F.col("table") == interest_path(spark, dest)).collect()
+
+
+def _export_history(spark: SparkSession, dest: str, runs: Sequence[int] = (), anyway: bool = False) -> None:
+    """Replace the all-area CSV by the history, unless it holds all of its rows already.
+
+    An export is logged once it is complete, apart from the rows' own append. So
+    the next call makes up for one that failed.
+    """
+    path = interest_path(spark, dest)
+    stored = spark.read.schema(_WIDE_SCHEMA).parquet(path)
+    rows = stored.count()
+    if anyway or all(done.rows != rows for done in _exports(spark, dest)):
+        sinks.write_sorted_csv(stored, f"{dest}/all_states", WIDE_ORDER)
+        entry = spark.createDataFrame([(path, list(runs), rows)], _EXPORTS)
+        entry.coalesce(1).write.mode("append").parquet(f"{dest}/_exports")
+
+
 def build_interest_job(delivery: DataFrame, dest: str) -> dict:
     """Full build: store the wide table as the interest history and write its CSV exports.
 
@@ -151,13 +182,13 @@ def build_interest_job(delivery: DataFrame, dest: str) -> dict:
     with the full schema. Weeks of an area that are stored already are left
     alone, so a build may be run again, also after a failed export.
     """
-    history = f"{dest}/interest"
-    before = sinks.read_if_exists(delivery.sparkSession, history)
+    spark = delivery.sparkSession
+    history = interest_path(spark, dest)
+    before = sinks.read_if_exists(spark, history)
     new = delivery if before is None else delivery.join(before.select("state", "date"), ["state", "date"], "left_anti").select(*delivery.columns)
     rows = sinks.append(new, history)
-    stored = delivery.sparkSession.read.parquet(history)
-    sinks.write_csv_by_key(stored, f"{dest}/by_state")
-    sinks.write_sorted_csv(stored, f"{dest}/all_states", WIDE_ORDER)
+    sinks.write_csv_by_key(spark.read.parquet(history), f"{dest}/by_state")
+    _export_history(spark, dest, anyway=True)
     return {"interest": history, "rows_added": rows}
 
 
@@ -170,10 +201,11 @@ def refresh_interest_job(
     delivery is the first build. The history is only ever appended to, never
     replaced while it is read. The per-area CSVs are rewritten with the
     delivery's whole series, as the fetch returns it, and the all-area CSV from
-    the history where it grew. A caller that applies several deliveries may export once itself.
+    the history where it grew since the last complete export. A caller that
+    applies several deliveries may export once itself.
     """
     spark = delivery.sparkSession
-    history_path = f"{dest}/interest"
+    history_path = interest_path(spark, dest)
     history = sinks.read_if_exists(spark, history_path)
     if history is None:
         return build_interest_job(delivery, dest)
@@ -181,8 +213,7 @@ def refresh_interest_job(
     added = sinks.append(new_rows, history_path)
     if export:
         sinks.write_csv_by_key(delivery, f"{dest}/by_state")
-        if added:
-            sinks.write_sorted_csv(spark.read.parquet(history_path), f"{dest}/all_states", WIDE_ORDER)
+        _export_history(spark, dest)
     return {"interest": history_path, "rows_added": added}
 
 
@@ -193,7 +224,7 @@ def run_ids(fetches: DataFrame) -> list[int]:
 
 def stored_interest(spark: SparkSession, dest: str) -> DataFrame:
     """The stored wide interest table under ``dest``; empty with the full schema when nothing was stored."""
-    path = f"{dest}/interest"
+    path = interest_path(spark, dest)
     if sinks.read_if_exists(spark, path) is None:
         return spark.createDataFrame([], _WIDE_SCHEMA)
     return spark.read.schema(_WIDE_SCHEMA).parquet(path)
@@ -205,42 +236,51 @@ def applied_runs(spark: SparkSession, dest: str) -> list[int]:
     return [] if log is None else [r.run_id for r in log.select("run_id").distinct().collect()]
 
 
-def delivered_runs(points: DataFrame, fetches: DataFrame) -> list[int]:
-    """The leading weekly runs of which every successful fetch has landed its points.
+def _awaited(spark: SparkSession, source_dir: str, dest: str, done: Sequence[int]) -> DataFrame:
+    """``(run_id, fetch_id, landed)`` of successful fetches that the stored table lacks.
 
-    Points may land after their fetch rows. Applying a run in part, or a later
-    run first, would move the mark past weeks that are still to come.
+    These are the fetches of runs not applied yet, and those of applied runs that had no points then.
     """
-    missing = fetches.where("status = 'ok'").join(points.select("fetch_id").distinct(), "fetch_id", "left_anti")
-    open_run = missing.agg(F.min("run_id")).first()[0]
-    return [r for r in run_ids(fetches) if open_run is None or r < open_run]
+    fetches = tables.trend_fetches(spark, source_dir).where("status = 'ok'").select("run_id", "fetch_id")
+    awaited = fetches.where(~F.col("run_id").isin(list(done)))
+    missing = sinks.read_published(spark, f"{dest}/_missing_fetches")
+    if missing is not None:
+        awaited = awaited.unionByName(missing).distinct()
+    landed = tables.trend_points(spark, source_dir).select("fetch_id").join(awaited, "fetch_id", "left_semi").distinct()
+    return common.materialize(awaited.join(landed.withColumn("landed", F.lit(True)), "fetch_id", "left"))
 
 
 def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bool = False) -> dict:
     """Apply the deliveries of runs not applied yet, in run order, to the stored table at ``dest``.
 
-    A one-row-per-run log beside the table records applied runs, so a weekly
-    update aggregates only the new deliveries (the run filter reaches the
-    fetch side of the join). Re-applying a delivery adds nothing, so a run
-    whose log entry was lost is simply applied again. When several
-    deliveries are applied in one go, each area's CSV would be rewritten by
-    every delivery holding it and only the last one survives, so the
-    per-area CSVs are written once, from each area's latest delivery. The
-    all-area CSV is rewritten from the history.
+    A run is applied with the points that have landed, so a lost fetch holds
+    nothing up. Fetches without points are noted. When some of them land after
+    all, or a whole run lands after a later one, the table is rebuilt from all
+    deliveries and published as a new version, so that it is what it would have been
+    had they landed in time; the version before stays readable.
+
+    A log beside the table records applied runs, so a weekly update aggregates
+    only new deliveries. Re-applying a delivery adds nothing, so a run whose
+    log entry was lost is simply applied again. The per-area CSVs are written
+    once, from each area's latest delivery among the runs not exported yet, and
+    the all-area CSV from the history. A failed export is made up for by the next call.
     """
-    done = set(applied_runs(spark, dest))
-    complete = delivered_runs(tables.trend_points(spark, source_dir), tables.trend_fetches(spark, source_dir))
-    pending = [r for r in complete if r not in done]
-    history = f"{dest}/interest"
-    added = 0
-    if pending:
-        wide = common.materialize(common.interest_by_run(spark, source_dir).where(F.col("run_id").isin(pending)))
+    done = applied_runs(spark, dest)
+    awaited = _awaited(spark, source_dir, dest, done)
+    landed = [r.run_id for r in awaited.where("landed").select("run_id").distinct().orderBy("run_id").collect()]
+    pending = [run for run in landed if run not in done]
+    late = bool(done) and any(run <= max(done) for run in landed)
+    before = stored_interest(spark, dest).count()
+    if late:
+        sinks.publish(common.refreshed_interest(spark, source_dir, per_key=per_key), f"{dest}/rebuilt")
+    if landed or not done:
+        sinks.publish(awaited.where("landed IS NULL").select("run_id", "fetch_id"), f"{dest}/_missing_fetches")
+    exported = {run for entry in _exports(spark, dest) for run in entry.run_ids}
+    unexported = [run for run in {*done, *pending} if run not in exported]
+    if unexported:
+        wide = common.materialize(common.interest_by_run(spark, source_dir).where(F.col("run_id").isin(unexported)))
         for run in pending:
-            if sinks.read_if_exists(spark, history) is None:
-                rows = sinks.append(intr.run_table(wide, run), history)
-            else:
-                rows = refresh_interest_job(intr.run_table(wide, run), dest, per_key=per_key, export=False)["rows_added"]
-            added += rows
+            rows = 0 if late else _append_run(intr.run_table(wide, run), dest, per_key)
             entry = spark.range(1).select(F.lit(run).alias("run_id"), F.lit(rows).cast("bigint").alias("rows_added"),
                                           F.current_timestamp().alias("applied_at"))
             entry.coalesce(1).write.mode("append").parquet(f"{dest}/_applied_runs")
@@ -249,9 +289,16 @@ def update_interest(spark: SparkSession, source_dir: str, dest: str, per_key: bo
             *[c for c in wide.columns if c != "run_id"]
         )
         sinks.write_csv_by_key(newest, f"{dest}/by_state")
-        sinks.write_sorted_csv(spark.read.parquet(history), f"{dest}/all_states", WIDE_ORDER)
-    stored = sinks.read_if_exists(spark, history)
-    return {"interest": history, "rows_added": added, "rows": 0 if stored is None else stored.count()}
+        _export_history(spark, dest, unexported, anyway=True)
+    rows = stored_interest(spark, dest).count()
+    return {"interest": interest_path(spark, dest), "rows_added": rows - before, "rows": rows}
+
+
+def _append_run(delivery: DataFrame, dest: str, per_key: bool) -> int:
+    history = interest_path(delivery.sparkSession, dest)
+    if sinks.read_if_exists(delivery.sparkSession, history) is None:
+        return sinks.append(delivery, history)
+    return refresh_interest_job(delivery, dest, per_key=per_key, export=False)["rows_added"]
 
 
 def build_interest(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:

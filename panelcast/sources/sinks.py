@@ -30,6 +30,11 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
+def _absent(error: AnalysisException) -> bool:
+    """Whether a read failed only because there is nothing at the path."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
 def publish(df: DataFrame, base: str) -> int:
     """Write ``df`` as the new current version of the table at ``base``; return its row count."""
     spark = df.sparkSession
@@ -51,7 +56,7 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     try:
         log = spark.read.parquet(f"{base.rstrip('/')}/{COMMITS}")
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _absent(exc):
             return None
         raise
     latest = log.orderBy(F.col("version").desc()).select("path").first()
@@ -72,7 +77,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _absent(exc):
             return None
         raise
     return None if df.isEmpty() else df
@@ -98,8 +103,12 @@ def write_csv_by_key(df: DataFrame, path: str, key: str = "state") -> None:
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
-    """A CSV table with a header whose part files, read in name order, are sorted by ``order``."""
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    """A CSV table with a header whose part files, read in name order, are sorted by ``order``.
+
+    The sorted rows are stored before the old table goes, so a failure in computing them leaves it as it is.
+    """
+    checkpoint_root(df.sparkSession)
+    df.orderBy(*order).checkpoint().write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

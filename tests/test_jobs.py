@@ -92,6 +92,50 @@ def test_update_applies_only_pending_runs(spark, sf0001, scratch):
     assert again["rows_added"] == 0 and again["rows"] == first["rows"]
 
 
+def same_interest(spark, one, other):
+    from panelcast.plans.interest import stored_interest
+
+    rows = [sorted(map(repr, stored_interest(spark, dest).collect())) for dest in (one, other)]
+    return len(rows[0]) > 0 and rows[0] == rows[1]
+
+
+@pytest.mark.parametrize("run", [0, 2])
+def test_a_lost_fetch_holds_nothing_up_and_may_land_later(spark, sf0001, scratch, run):
+    from panelcast.plans.interest import refresh_interest, update_interest
+
+    fetches, points = tables.trend_fetches(spark, sf0001), tables.trend_points(spark, sf0001)
+    lost = fetches.where(f"run_id = {run} AND status = 'ok' AND term = 'flu'").join(points, "fetch_id", "left_semi").select("fetch_id").orderBy("fetch_id").limit(1)
+    for name in ("trend_fetches", "region_states"):
+        tables.load(spark, sf0001, name).write.parquet(f"{scratch}/in/{name}.parquet")
+    points.join(lost, "fetch_id", "left_anti").write.parquet(f"{scratch}/in/trend_points.parquet")
+    update_interest(spark, f"{scratch}/in", f"{scratch}/out")
+    assert refresh_interest(spark, f"{scratch}/in", f"{scratch}/again").count() > 0
+    assert same_interest(spark, f"{scratch}/out", f"{scratch}/again")
+    points.join(lost, "fetch_id").write.mode("append").parquet(f"{scratch}/in/trend_points.parquet")
+    update_interest(spark, f"{scratch}/in", f"{scratch}/out")
+    update_interest(spark, sf0001, f"{scratch}/whole")
+    assert same_interest(spark, f"{scratch}/out", f"{scratch}/whole")
+    assert update_interest(spark, f"{scratch}/in", f"{scratch}/out")["rows_added"] == 0
+
+
+def test_a_failed_export_is_made_up_for(spark, sf0001, scratch, monkeypatch):
+    from panelcast.plans import interest
+
+    def fail(*_):
+        raise OSError("made-up failure for the test")
+
+    write = interest.sinks.write_sorted_csv
+    for update in (lambda d: interest.update_interest(spark, sf0001, d), lambda d: interest.refresh_interest_csv(spark, sf0001, d)):
+        dest = f"{scratch}/{id(update)}"
+        monkeypatch.setattr(interest.sinks, "write_sorted_csv", fail)
+        with pytest.raises(OSError):
+            update(dest)
+        monkeypatch.setattr(interest.sinks, "write_sorted_csv", write)
+        update(dest)
+        written = spark.read.option("header", True).csv(f"{dest}/all_states")
+        assert written.count() == interest.stored_interest(spark, dest).count() > 0
+
+
 def test_points_that_land_after_their_fetches_are_not_lost(spark, sf0001, scratch):
     from panelcast.plans.interest import applied_runs, update_interest
 
@@ -101,10 +145,11 @@ def test_points_that_land_after_their_fetches_are_not_lost(spark, sf0001, scratc
         tables.load(spark, sf0001, name).write.parquet(f"{scratch}/in/{name}.parquet")
     points.join(late, "fetch_id", "left_anti").write.parquet(f"{scratch}/in/trend_points.parquet")
     update_interest(spark, f"{scratch}/in", f"{scratch}/out")
-    assert sorted(applied_runs(spark, f"{scratch}/out")) == [0, 1]
+    assert sorted(applied_runs(spark, f"{scratch}/out")) == [0, 1, 3]
     points.join(late, "fetch_id").write.mode("append").parquet(f"{scratch}/in/trend_points.parquet")
     got = update_interest(spark, f"{scratch}/in", f"{scratch}/out")
     assert got["rows"] == update_interest(spark, sf0001, f"{scratch}/whole")["rows"]
+    assert same_interest(spark, f"{scratch}/out", f"{scratch}/whole")
     written = spark.read.option("header", True).csv(f"{scratch}/out/all_states")
     assert written.count() == got["rows"]
 
