@@ -17,7 +17,7 @@ the data, so no training rows ever gather in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,8 @@ EIGEN_RTOL = 1e-12
 CONSTANT_RTOL = 1e-13
 
 
-def _gram_rows(dim: int):
+def gram_rows(dim: int):
+    """For ``mapInPandas``: per season, the upper triangle of the Gram matrix of a constant and the columns ``d0``, ``d1`` and so on."""
     names = [f"d{k}" for k in range(dim)]
 
     def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +79,7 @@ def season_moments(rows: DataFrame, columns: Sequence[str], season: str = "seaso
         *[(F.col(c) - F.col(f"m{k}")).cast("double").alias(f"d{k}") for k, c in enumerate(cols)],
     )
     gram = (
-        dev.mapInPandas(_gram_rows(len(cols)), MOMENT_SCHEMA)
+        dev.mapInPandas(gram_rows(len(cols)), MOMENT_SCHEMA)
         .groupBy("season", "i", "j")
         .agg(F.sum("v").alias("v"))
     )
@@ -90,10 +91,13 @@ def season_moments(rows: DataFrame, columns: Sequence[str], season: str = "seaso
     return gram.unionByName(mean_rows)
 
 
-def _pooled(pdf: pd.DataFrame, dim: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """Row count, mean and scatter matrix of all seasons in ``pdf`` pooled together."""
-    n_tot, parts = 0.0, []
-    for _, grp in pdf.groupby("season"):
+Moments = tuple[float, np.ndarray, np.ndarray]
+
+
+def moments_by_season(pdf: pd.DataFrame, dim: int) -> dict[int, Moments]:
+    """Row count, mean and scatter matrix of each season with rows, from the long rows of ``season_moments``."""
+    parts = {}
+    for season, grp in pdf.groupby("season"):
         mean_rows = grp[grp["i"] < 0]
         mu = np.zeros(dim)
         mu[mean_rows["j"].to_numpy()] = mean_rows["v"].to_numpy()
@@ -101,17 +105,27 @@ def _pooled(pdf: pd.DataFrame, dim: int) -> tuple[float, np.ndarray, np.ndarray]
         gr = grp[grp["i"] >= 0]
         g[gr["i"].to_numpy(), gr["j"].to_numpy()] = gr["v"].to_numpy()
         g = np.triu(g) + np.triu(g, 1).T
-        n = g[0, 0]
-        if n <= 0:
-            continue
-        s1 = g[0, 1:]
-        parts.append((n, mu + s1 / n, g[1:, 1:] - np.outer(s1, s1) / n))
-        n_tot += n
+        n, s1 = g[0, 0], g[0, 1:]
+        if n > 0:
+            parts[int(season)] = n, mu + s1 / n, g[1:, 1:] - np.outer(s1, s1) / n
+    return parts
+
+
+def pool(parts: Iterable[Moments], dim: int) -> Moments:
+    """The moments of all rows together (parallel-axis rule)."""
+    parts = list(parts)
     if not parts:
         return 0.0, np.zeros(dim), np.zeros((dim, dim))
+    n_tot = sum(n for n, _, _ in parts)
     mean = sum(n * m for n, m, _ in parts) / n_tot
-    scatter = sum(c + n * np.outer(m - mean, m - mean) for n, m, c in parts)
-    return n_tot, mean, scatter
+    return n_tot, mean, sum(c + n * np.outer(m - mean, m - mean) for n, m, c in parts)
+
+
+def squared_error(part: Moments, intercept: float, coefs: np.ndarray) -> float:
+    """Summed squared error of a linear model over the rows behind ``part``, whose last column is the target."""
+    n, mean, scatter = part
+    weights = np.append(-coefs, 1.0)
+    return max(0.0, float(weights @ scatter @ weights)) + n * float(weights @ mean - intercept) ** 2
 
 
 def min_norm_solve(sxx: np.ndarray, sxy: np.ndarray, least: np.ndarray | float = 0.0, rtol: float = EIGEN_RTOL) -> np.ndarray:
@@ -143,7 +157,7 @@ def _solver(rules: Sequence[Sequence[int]], lags: Sequence[int], terms: Sequence
 
     def solve(key, pdf):
         cutoff = int(key[0])
-        n, mean, scatter = _pooled(pdf, dim)
+        n, mean, scatter = pool(moments_by_season(pdf, dim).values(), dim)
         out = []
         for rule in rules:
             ks = sorted(rule)

@@ -7,7 +7,7 @@ and :func:`latest_issue` picks the one the published table shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.constants import FIRST_EPIWEEK, LAST_EPIWEEK
@@ -160,6 +160,30 @@ def revisions(clean: DataFrame) -> DataFrame:
     )
 
 
+VALUES = ("num_patients", "num_ili", "ili", "wili")
+
+
+def history(clean: DataFrame) -> DataFrame:
+    """Every published version of each region-week, with the issues from and until which it was valid.
+
+    ``clean`` holds valid records of all issues. Of an issue's records the later request counts, then the
+    larger response id; an issue that changes none of the values belongs to the version before it.
+    ``valid_to`` is the next version's first issue, null for the last one.
+    """
+    one = F.max(F.struct("requested_at", "response_id", *VALUES)).alias("best")
+    issues = clean.where("issue IS NOT NULL").groupBy("region", "week_start", "issue").agg(one)
+    issues = issues.select("region", "week_start", F.col("issue").alias("valid_from"), F.struct(*[F.col(f"best.{c}").alias(c) for c in VALUES]).alias("now"))
+    order = Window.partitionBy("region", "week_start").orderBy("valid_from")
+    changed = issues.withColumn("before", F.lag("now").over(order)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return changed.select("region", "week_start", "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "now.*")
+
+
+def as_of(history: DataFrame, issue: int) -> DataFrame:
+    """The surveillance table as it stood after ``issue``, from :func:`history`."""
+    valid = (F.col("valid_from") <= issue) & (F.col("valid_to").isNull() | (F.col("valid_to") > issue))
+    return history.where(valid).drop("valid_from", "valid_to")
+
+
 def gaps(surv: DataFrame, region_ids: DataFrame) -> DataFrame:
     """Region-weeks with no surveillance row, between the table's first and last week.
 

@@ -12,7 +12,7 @@ from panelcast.operators import interest as intr
 from panelcast.operators.regions import region_map_issues as map_issues
 from panelcast.plans import common
 from panelcast.session import fresh_dir
-from panelcast.sources import sinks, tables
+from panelcast.sources import sinks, tables, versions
 
 WIDE_ORDER = ["date", "region", "state"]
 
@@ -325,6 +325,16 @@ def refresh_interest_csv(spark: SparkSession, source_dir: str, dest: str | None
     return sinks.read_numbered_csv(spark, f"{dest}/all_states", _WIDE_SCHEMA)
 
 
+def interest_versions(spark: SparkSession, source_dir: str, dest: str | None = None, keep: int = 2) -> DataFrame:
+    """The latest ``keep`` versions of the interest table after the full build and every weekly refresh."""
+    base = f"{dest or fresh_dir(spark, 'interest_versions')}/interest"
+    wide = common.materialize(common.interest_by_run(spark, source_dir))
+    for run in run_ids(tables.trend_fetches(spark, source_dir)):
+        stored, delivery = versions.read_version(spark, base), intr.run_table(wide, run)
+        versions.add_version(delivery if stored is None else intr.newer_than_mark(delivery, stored), base, run, keep)
+    return versions.list_versions(spark, base).drop("parts")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # White space stripped from both ends of a term: space, tab, newline, CR, FF, VT.
