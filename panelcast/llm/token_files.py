@@ -102,6 +102,10 @@ def _tokenizer(content: str) -> WordTokenizer:
     return WordTokenizer(content)
 
 
+def _short(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
     """Replaces pairs until none is left that occurs ``LEAST_COUNT`` times; no pair crosses a position marked in ``last`` (the end of a document).
 
@@ -112,12 +116,17 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     symbols, first = ids.astype(np.uint64), int(ids.max()) + 1 if len(ids) else 0
     rules: list[tuple[int, int]] = []
+    live = np.ones(len(symbols), bool)  # pairs that may be frequent: those that were, and those made by the last pass
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pairs[~last[:-1]])
+        where = np.flatnonzero(live[:-1] & ~last[:-1])
+        pairs = (symbols[where] << np.uint64(32)) | symbols[where + 1]
+        ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True]))) if len(ordered) else np.zeros(1, int)
         counts = np.diff(edges)
         often = np.flatnonzero(counts >= LEAST_COUNT)
+        frequent = np.zeros(1 << 20, bool)  # by a short hash, which all places of a pair share
+        frequent[_short(ordered[edges[often]])] = True
+        live[where] = frequent[_short(pairs)]
         often = often[np.argsort(-counts[often], kind="stable")][: 4 * PASS_RULES]
         starts, ends, chosen = set(), set(), []
         for pair in ordered[edges[often]].tolist():
@@ -134,9 +143,10 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         codes = np.array(sorted(chosen), np.uint64)
         can_start, can_end = np.zeros((2, first + len(rules)), bool)
         can_start[list(starts)] = can_end[list(ends)] = True
-        at = np.flatnonzero(can_start[symbols[:-1]] & can_end[symbols[1:]] & ~last[:-1])
-        rule = np.searchsorted(codes, pairs[at]).clip(max=len(codes) - 1)
-        hit = codes[rule] == pairs[at]
+        fits = can_start[symbols[where]] & can_end[symbols[where + 1]]
+        at, pairs = where[fits], pairs[fits]
+        rule = np.searchsorted(codes, pairs).clip(max=len(codes) - 1)
+        hit = codes[rule] == pairs
         at, rule = at[hit], rule[hit]
         run = np.concatenate(([True], np.diff(at) != 1))  # a pair of equal ids overlaps itself: take every other
         step = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
@@ -145,7 +155,9 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         last[at] = last[at + 1]
-        symbols, last = symbols[keep], last[keep]
+        made = at - np.arange(len(at))
+        symbols, last, live = symbols[keep], last[keep], live[keep]
+        live[made] = live[np.maximum(made - 1, 0)] = True
         rules += [(c >> 32, c & 0xFFFFFFFF) for c in codes.tolist()]
     return symbols.astype(np.uint32), last, first, np.array(rules, np.uint32).reshape(-1, 2)
 

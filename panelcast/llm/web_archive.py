@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = "\r\n"
-CAPTURES_PER_FILE = 1000
+#: An archive is read whole, so it holds at most so many captures and about so many bytes before compression.
+CAPTURES_PER_FILE, FILE_BYTES = 1000, 128 << 20
 # The digits of base 32 in archives, beside those that Spark's conv() gives.
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -45,7 +46,7 @@ def _record(kind: str | Column, headers: dict[str, Column | None], body: Column)
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_revisit_bytes: int = 0) -> None:
-    """Writes a capture for each row of ``pages (page_id, url, html)``.
+    """Writes a capture for each row of ``pages (page_id, url, html)`` to gzipped archives.
 
     Of equal payloads of at least ``least_revisit_bytes`` bytes, the smallest
     ``page_id`` is the response and the others revisit it. A null html is an
@@ -87,7 +88,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     close = END + END
     # Each row ends in the line separator, which is what closes a record.
     whole = rows.select(F.concat(request, F.lit(close), response, F.lit(close), metadata).alias("value"))
-    whole.write.option("lineSep", close).option("maxRecordsPerFile", CAPTURES_PER_FILE).text(path)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 1
+    captures = max(1, min(CAPTURES_PER_FILE, FILE_BYTES // max(1, largest)))
+    whole.write.option("lineSep", close).option("maxRecordsPerFile", captures).option("compression", "gzip").text(path)
 
 
 def parse(content: bytes) -> Iterator[dict]:
