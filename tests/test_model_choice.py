@@ -104,3 +104,60 @@ def test_lasso_stores_a_coefficient_per_term_and_lag(spark, sf0001, scratch):
     rows = lasso_backtest(spark, sf0001, scratch)
     stored = read_published(spark, f"{scratch}/coefficients")
     assert stored.count() == 20 * rows.select("season_cutoff").distinct().count() > 0
+
+
+def predictions(x, y, old):
+    """Least squares on the rows ``old``, with the shortest coefficients where rows are few; the intercept doesn't count."""
+    mean, rate = x[old].mean(axis=0), y[old].mean()
+    return rate + (x - mean) @ np.linalg.lstsq(x[old] - mean, y[old] - rate, rcond=1e-12)[0]
+
+
+def test_search_adds_what_least_squares_on_rows_says(spark, sf0001):
+    from panelcast.constants import LAG_RULES, SYMPTOM_COLUMNS, lag_column
+    from panelcast.operators.features import lag_features
+    from panelcast.operators.value_added import value_added, with_rate_lags
+    from panelcast.plans import common
+
+    rows = common.materialize(with_rate_lags(lag_features(common.means(spark, sf0001))).na.drop())
+    table, found = rows.toPandas(), {(r.season_cutoff, r.lag_rule, r.features): r for r in value_added(rows).collect()}
+    seasons = range(table["season"].min() + 1, table["season"].max() + 1)
+    assert len(found) == len(seasons) * 12 > 0
+    for cutoff in seasons:
+        old = (table["season"] < cutoff).to_numpy()
+        for rule in LAG_RULES:
+            for kind, terms in (("rates", ["wili"]), ("search", SYMPTOM_COLUMNS), ("both", ["wili", *SYMPTOM_COLUMNS])):
+                y = table[TARGET].to_numpy()
+                error = (y - predictions(table[[lag_column(t, k) for t in terms for k in rule]].to_numpy(), y, old))[~old]
+                r = found[cutoff, "+".join(f"lag{k}" for k in rule), kind]
+                r2 = 1 - (error**2).sum() / ((y[~old] - y[~old].mean()) ** 2).sum()
+                assert (r.n_train, r.n_test, r.rmse, r.r2) == pytest.approx((old.sum(), (~old).sum(), np.sqrt(np.mean(error**2)), r2), rel=1e-6, abs=1e-7)
+
+
+def test_reconciled_forecasts_agree_and_stay_near_their_bases(spark, sf0001):
+    from panelcast.plans import common
+    from panelcast.plans.model_choice import reconciled_forecasts
+
+    rows = reconciled_forecasts(spark, sf0001).toPandas()
+    features, surv = common.features(spark, sf0001).toPandas(), common.surveillance(spark, sf0001).toPandas()
+    features = features.merge(surv[["region", "week_start", "num_patients"]].fillna({"num_patients": 0}), on=["region", "week_start"])
+    weeks = 0
+    for cutoff, part in rows.groupby("season_cutoff"):
+        size = features[features["season"] < cutoff].groupby("region")["num_patients"].sum()
+        size = size[size > 0].astype(float)
+        known = features[features["region"].isin(size.index)].assign(w=lambda f: f["region"].map(size))
+        season = known.groupby("week_start")["season"].first()
+        table = np.stack([np.average(f[[TARGET, *NAMES]], axis=0, weights=f["w"]) for _, f in known.groupby("week_start")])
+        base = dict(zip(season.index, predictions(table[:, 1:], table[:, 0], (season < cutoff).to_numpy())))
+        for week, group in part.groupby("week_start"):
+            of = group.set_index("series")
+            regions = of.drop("nat")
+            weights = np.array([size[int(s[3:])] for s in regions.index])
+            weights /= weights.sum()
+            assert of.loc["nat", "predicted"] == pytest.approx(weights @ regions["predicted"])
+            assert of.loc["nat", "base"] == pytest.approx(base[week], rel=1e-5, abs=1e-6)
+            # The least change in squares, from the pseudo-inverse of the one condition.
+            condition = np.append(weights, -1.0)
+            bases = np.append(regions["base"], of.loc["nat", "base"])
+            assert np.append(regions["predicted"], of.loc["nat", "predicted"]) == pytest.approx(bases - condition * (condition @ bases) / (condition @ condition))
+            weeks += 1
+    assert weeks > 50
