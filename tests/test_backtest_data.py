@@ -106,3 +106,10 @@ def test_error_near_peak(spark, sf0001, spark_backtest):
     means_df = spark.createDataFrame(means).withColumn("week_start", F.to_date("week_start"))
     got = rep.error_near_peak(spark.createDataFrame(preds), means_df).collect()
     assert diff(got, expected) is None
+
+
+def test_coefficients_come_in_published_order(spark, sf0001):
+    from panelcast.plans.modelling import backtest_coefficients
+
+    rows = [(r.season_cutoff, r.lag_rule, -r.coef) for r in backtest_coefficients(spark, sf0001).collect()]
+    assert rows == sorted(rows) and len(rows) > 100
