@@ -36,14 +36,19 @@ def weeks_ahead_features(means: DataFrame, lags: Sequence[int] = LAGS, terms: Se
     return found
 
 
+def fit_on_all(features: DataFrame, rules: Sequence[Sequence[int]] = LAG_RULES) -> DataFrame:
+    """One model per lag rule, trained on all of ``features``; none without rows."""
+    after_all = features.agg((F.max("season") + 1).cast("int").alias("season_cutoff"))
+    return fit_grid(features, after_all, rules).drop("season_cutoff")
+
+
 def forecast(features: DataFrame, surveillance: DataFrame, interest: DataFrame, rules: Sequence[Sequence[int]] = LAG_RULES) -> DataFrame:
     """Predicted rate per region, lag rule and week after the region's last report.
 
     One model per rule is trained on all of ``features``. A rule forecasts the weeks for which all
     its lags are known, so one whose smallest lag is ``k`` reaches ``k`` weeks past the latest interest.
     """
-    after_all = features.agg((F.max("season") + 1).cast("int").alias("season_cutoff"))
-    models = fit_grid(features, after_all, rules).drop("season_cutoff")
+    models = fit_on_all(features, rules)
     weeks = weeks_ahead_features(weekly_interest(interest)).join(last_reported(surveillance), "region").where("week_start > last_reported")
     has_lags = F.size(F.array_except("lags", "known")) == 0
     return score(weeks.na.fill(0.0, feature_columns()), models, tested=has_lags).select(

@@ -12,6 +12,7 @@ from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
 from panelcast.operators import interest as intr
 from panelcast.operators import panel as pnl
+from panelcast.operators import onsets
 from panelcast.operators import reports as rep
 from panelcast.operators import surveillance as surv
 from panelcast.constants import PANEL_CONTROLS, SYMPTOM_COLUMNS, TARGET
@@ -216,6 +217,11 @@ def season_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.season_peaks(common.means(spark, source_dir))
 
 
+def season_onsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each region's flu season starts, and how many weeks earlier each search term shows it."""
+    return onsets.season_onsets(common.means(spark, source_dir))
+
+
 def term_association(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of each term with the illness rate, pooled and per region."""
     return rep.term_association(common.means(spark, source_dir))
@@ -422,6 +428,28 @@ SELECT region, season, measure, max(value) AS peak_value, arg_min(week_start, st
        count(*) AS n_weeks
 FROM long GROUP BY region, season, measure"""
 
+SEASON_ONSETS_SQL = "WITH" + PANEL_SQL + f""",
+long AS (
+  SELECT region, week_start, measure, value,
+         CAST(CASE WHEN month(week_start) >= 8 THEN year(week_start) ELSE year(week_start) - 1 END AS INTEGER) AS season
+  FROM ({_MEAS_UNPIVOT}) WHERE value IS NOT NULL
+),
+thresholds AS (
+  SELECT s.region, s.measure, s.season, CASE WHEN count(w.value) >= 2 THEN avg(w.value) + 2 * stddev_pop(w.value) END AS threshold
+  FROM (SELECT DISTINCT region, measure, season FROM long) s
+  LEFT JOIN long w ON w.region = s.region AND w.measure = s.measure AND month(w.week_start) BETWEEN 5 AND 9 AND w.week_start < make_date(s.season, 8, 1)
+  GROUP BY ALL
+),
+high AS (SELECT l.* FROM long l JOIN thresholds t USING (region, measure, season) WHERE l.value - t.threshold > 1e-9 * abs(t.threshold)),
+found AS (
+  SELECT a.region, a.measure, a.season, min(a.week_start) AS onset_week
+  FROM high a JOIN high b USING (region, measure, season) JOIN high c USING (region, measure, season)
+  WHERE b.week_start = a.week_start + 7 AND c.week_start = a.week_start + 14 GROUP BY ALL
+)
+SELECT t.region, t.season, t.measure, t.threshold, f.onset_week, CAST((i.onset_week - f.onset_week) // 7 AS INTEGER) AS lead_weeks
+FROM thresholds t LEFT JOIN found f USING (region, measure, season)
+LEFT JOIN found i ON i.region = t.region AND i.season = t.season AND i.measure = 'wili'"""
+
 _PAIRS_FOR = " UNION ALL ".join(
     f"SELECT region, '{t}' AS term, {t}_region_avg AS x, wili_region_avg AS y FROM means" for t in _SYM
 )

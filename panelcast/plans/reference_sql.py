@@ -55,6 +55,7 @@ REFERENCE_SQL: dict[str, str] = {
     "train_test_split": m.TRAIN_TEST_SPLIT_SQL,
     "weekly_overlay": m.WEEKLY_OVERLAY_SQL,
     "season_peaks": m.SEASON_PEAKS_SQL,
+    "season_onsets": m.SEASON_ONSETS_SQL,
     "term_association": m.TERM_ASSOCIATION_SQL,
     "lead_lag_association": m.LEAD_LAG_ASSOCIATION_SQL,
     "area_term_association": m.AREA_TERM_ASSOCIATION_SQL,

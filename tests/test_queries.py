@@ -21,7 +21,7 @@ ODD = [
     "series_coverage", "high_water_mark", "refresh_interest", "refresh_interest_per_key",
     "refresh_interest_drop_partial", "upsert_interest", "fetch_outcomes", "term_variants", "region_map_issues",
     "feature_table", "feature_table_calendar_lags", "feature_table_reference_grain", "model_grid",
-    "season_peaks", "term_association", "lead_lag_association", "weekly_overlay",
+    "season_peaks", "season_onsets", "term_association", "lead_lag_association", "weekly_overlay",
     "backfill_by_lag", "interest_by_region_week", "area_term_association", "delivery_scale_drift",
     "interest_gaps", "region_week_means", "train_test_split", "filter_new_rows", "build_interest",
 ]
