@@ -24,10 +24,9 @@ def season(day):
 
 
 def least_squares(x, y):
-    """Intercept and the shortest coefficients, columns scaled as to judge their rank alike."""
-    mean, scale = x.mean(axis=0), np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
-    coefs = np.linalg.lstsq(x - mean, y - y.mean(), rcond=1e-9)[0] if len(x) > x.shape[1] else np.linalg.pinv(x - mean, rcond=1e-9) @ (y - y.mean())
-    assert len(scale) == len(coefs)
+    """Intercept and the shortest coefficients."""
+    mean = x.mean(axis=0)
+    coefs = np.linalg.lstsq(x - mean, y - y.mean(), rcond=1e-9)[0]
     return y.mean() - mean @ coefs, coefs
 
 
