@@ -3,10 +3,13 @@
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
-from panelcast.plans import common
+from panelcast.operators import interest as intr
+from panelcast.plans import common, modelling
+from panelcast.sources import tables
 
 
 def _plan(df) -> str:
@@ -48,3 +51,32 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,X)]" in plan
     assert "ReadSchema: struct<state:string,value:int>" in plan
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_points_are_never_sorted(spark, sf0001, large_tables):
+    points, fetches = tables.trend_points(spark, sf0001), tables.trend_fetches(spark, sf0001)
+    for df in (intr.delivery_partials(points, fetches), intr.scan_points(points, fetches)):
+        assert "Sort" not in _plan(df)
+
+
+def test_materialized_tables_are_stored_as_compressed_columns(spark):
+    df = common.materialize(spark.range(3).withColumn("value", F.lit(None).cast("double")))
+    assert all(f.endswith(".parquet") for f in df.inputFiles()) and df.inputFiles()
+    assert [r.id for r in df.orderBy("id").collect()] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("query", [modelling.attach_region_avgs])
+def test_the_interest_table_is_computed_once(spark, sf0001, monkeypatch, query):
+    plans = []
+    refreshed = common.refreshed_interest
+    monkeypatch.setattr(common, "refreshed_interest", lambda *args, **options: plans.append(1) or refreshed(*args, **options))
+    result = query(spark, sf0001)
+    assert len(plans) == 1 and "trend_points.parquet" not in _plan(result)
