@@ -63,10 +63,15 @@ def large_tables(spark):
 
 def test_points_are_never_sorted(spark, sf0001, large_tables):
     points, fetches = tables.trend_points(spark, sf0001), tables.trend_fetches(spark, sf0001)
-    for df in (intr.delivery_partials(points, fetches), intr.scan_points(points, fetches)):
+    for df in (intr.delivery_partials(points, fetches), intr.scan_points(points, fetches), intr.delivery_scale_drift(points, fetches)):
         assert "Sort" not in _plan(df)
 
 
+def test_scale_drift_reads_the_points_once(spark, sf0001):
+    plan = _plan(intr.delivery_scale_drift(tables.trend_points(spark, sf0001), tables.trend_fetches(spark, sf0001)))
+    assert plan.count("trend_points.parquet") == 1
+
+
 def test_materialized_tables_are_stored_as_compressed_columns(spark):
     df = common.materialize(spark.range(3).withColumn("value", F.lit(None).cast("double")))
     assert all(f.endswith(".parquet") for f in df.inputFiles()) and df.inputFiles()
