@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
 from panelcast.operators import interest as intr
-from panelcast.plans import common, modelling
+from panelcast.plans import common, model_choice, modelling
 from panelcast.sources import tables
 
 
@@ -78,7 +78,7 @@ def test_materialized_tables_are_stored_as_compressed_columns(spark):
     assert [r.id for r in df.orderBy("id").collect()] == [0, 1, 2]
 
 
-@pytest.mark.parametrize("query", [modelling.forecast_illness, modelling.attach_region_avgs])
+@pytest.mark.parametrize("query", [modelling.forecast_illness, modelling.attach_region_avgs, model_choice.area_illness_estimates])
 def test_the_interest_table_is_computed_once(spark, sf0001, monkeypatch, query):
     plans = []
     refreshed = common.refreshed_interest
