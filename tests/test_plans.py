@@ -78,7 +78,7 @@ def test_materialized_tables_are_stored_as_compressed_columns(spark):
     assert [r.id for r in df.orderBy("id").collect()] == [0, 1, 2]
 
 
-@pytest.mark.parametrize("query", [modelling.forecast_illness, modelling.attach_region_avgs, model_choice.area_illness_estimates])
+@pytest.mark.parametrize("query", [modelling.forecast_illness, modelling.error_near_peak, modelling.attach_region_avgs, model_choice.area_illness_estimates])
 def test_the_interest_table_is_computed_once(spark, sf0001, monkeypatch, query):
     plans = []
     refreshed = common.refreshed_interest
