@@ -26,7 +26,7 @@ def reconciled_forecasts(features: DataFrame, surv: DataFrame) -> DataFrame:
     patients = surv.select("region", "week_start", F.coalesce("num_patients", F.lit(0)).alias("patients"))
     known = features.select("region", "week_start", "season").join(patients, ["region", "week_start"]).groupBy("region", "season").agg(F.sum("patients").alias("patients"))
     sizes = known.join(F.broadcast(cutoffs), F.col("season") < F.col("season_cutoff")).groupBy("season_cutoff", "region").agg(F.sum("patients").alias("size"))
-    sizes = sizes.where("size > 0")
+    sizes = sizes.where("size > 0").withColumn("size", F.col("size").cast("double"))  # squares of patient counts exceed a bigint
 
     mean = lambda c: (F.sum(F.col("size") * F.col(c)) / F.sum("size")).alias(c)
     nation = features.join(sizes, "region").groupBy("season_cutoff", "week_start", "season").agg(F.sum("size").alias("total"), *[mean(c) for c in (TARGET, *names)])

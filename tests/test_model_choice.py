@@ -161,3 +161,14 @@ def test_reconciled_forecasts_agree_and_stay_near_their_bases(spark, sf0001):
             assert np.append(regions["predicted"], of.loc["nat", "predicted"]) == pytest.approx(bases - condition * (condition @ bases) / (condition @ condition))
             weeks += 1
     assert weeks > 50
+
+
+def test_reconciled_forecasts_weigh_any_number_of_patients(spark):
+    from panelcast.operators.reconcile import reconciled_forecasts
+
+    features = panel(spark, lambda x, rng: x[:, 0] + rng.normal(0, 5, len(x)), n=600)[0].withColumn("week_start", F.expr("date_add(date'2018-08-05', int(datediff(week_start, date'2018-08-05') / 10))"))
+    found = []
+    for unit in (1, 10**9):
+        surv = features.select("region", "week_start", ((F.col("region") + 1) * F.lit(unit)).alias("num_patients"))
+        found.append({(r.season_cutoff, r.week_start, r.series): r.predicted for r in reconciled_forecasts(features, surv).collect()})
+    assert found[0] and found[1] == pytest.approx(found[0])
