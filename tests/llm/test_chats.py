@@ -53,6 +53,16 @@ def test_every_reply_has_an_example_with_all_turns_before_it(turns):
         assert [(plain(a), plain(b)) for a, b in read] == [*context, ("assistant", reply)]
 
 
+def test_conversations_are_read_from_examples_that_hold_their_context(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello."), (1, 2, "user", "Bye."), (1, 3, "assistant", "See you."), (1, 4, "user", "Wait.")]
+    examples = chat_format.expand_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    turns = [f"### {role}: {text}</turn>\n" for _, _, role, text in rows]
+    found = sorted((r.example, r.text, r.whole, r.text[r.loss_start :][: r.loss_chars] if r.loss_chars else None) for r in examples.collect())
+    assert found == [(1, "".join(turns[:2]), False, "Hello."), (2, "".join(turns[:4]), False, "See you."), (3, "".join(turns), True, None)]
+    assert chat_format.read_conversations(examples.where("example != 1")).first().loss_chars == len("See you.")
+
+
 def cheapest(rows):
     """Every sequence of edits, by cost and then by its letters."""
     best = {(0, 0): (0, "")}  # (turns read, state): all ways are tried in order of cost
