@@ -173,3 +173,13 @@ def test_region_map_findings(spark):
         ("empty_region", 2, ""), ("in_several_regions", 1, "NJ"), ("in_several_regions", 3, "NJ"),
         ("listed_twice", 1, "CT"), ("unmapped_area", 0, "ZZ"),
     ]
+
+
+def test_weeks_stored_by_the_first_run_go_before_fetches_are_joined(spark):
+    week = lambda k: dt.datetime(2024, 1, 7) + dt.timedelta(weeks=k)
+    fetches = spark.createDataFrame([(10 * run + k, run) for run in (1, 2, 3) for k in range(10)], "fetch_id bigint, run_id int")
+    rows = [(10 * run + k, week(w)) for run in (1, 2, 3) for k in range(10) for w in range(run, run + 20)]
+    latest = spark.createDataFrame([(run, week(run + 19)) for run in (1, 2, 3)], "run_id int, run_latest timestamp_ntz")
+    kept = intr.without_stored_weeks(spark.createDataFrame(rows, "fetch_id bigint, date timestamp_ntz"), fetches, latest)
+    expected = [(f, d) for f, d in rows if f < 20 or d > week(20)]
+    assert sorted(map(tuple, kept.collect())) == sorted(expected)
