@@ -9,7 +9,8 @@ before it) once and reuses its ids.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -27,6 +28,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # All characters with the Unicode property White_Space.
 SPACE = r"\x{9}-\x{d} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 KEPT_SPANS = 300_000
+#: Spans and pieces of so many characters seldom come again and are not kept.
+LONG_SPAN = 64
 #: Decoding needs several times the memory of the ids, so it takes few documents at a time.
 DECODED_ROWS = 256
 
@@ -46,27 +49,28 @@ class ByteBpe:
         self.pieces = regex.compile(pattern)
         space = regex.sub(r"\\x\{(\w+)\}", lambda m: "\\u" + m[1].zfill(4), SPACE)
         self.spans = regex.compile(f"[{space}]*[^{space}]+|[{space}]+")
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for piece in self.pieces.findall(text):
-            ids = self.words.get(piece)
-            if ids is None:
-                ids = [self.ranks[t] for t in self.vocabulary.encode(piece.encode())]
-                if len(piece) < 64:
-                    self.words[piece] = ids
-            out += ids
-        return out
-
-    def _ids(self, span: str) -> bytes:
-        ids = self.known.get(span)
-        if ids is None:
-            ids = np.array(self.encode(span), np.int32).tobytes()
-            if len(span) < 64:
-                self.known[span] = ids
-        return ids
+    def _learn(self, spans: Iterable[str]) -> None:
+        """Encodes the spans that are not known yet. Their new pieces go in order, as neighbours begin alike."""
+        cut = {s: self.pieces.findall(s) for s in spans if s not in self.known}
+        new = sorted((p.encode(), p) for p in {p for pieces in cut.values() for p in pieces} if p not in self.words)
+        for (_, piece), tokens in zip(new, self.vocabulary.encode_sorted(b for b, _ in new)):
+            self.words[piece] = array("i", [self.ranks[t] for t in tokens]).tobytes()
+        for span, pieces in cut.items():
+            self.known[span] = b"".join([self.words[p] for p in pieces])
+        for _, piece in new:
+            if len(piece) >= LONG_SPAN:
+                del self.words[piece]
+
+    def _ids(self, spans: list[str]) -> list[bytes]:
+        self._learn(spans)
+        found = [self.known[s] for s in spans]
+        for span in spans:
+            if len(span) >= LONG_SPAN:
+                self.known.pop(span, None)
+        return found
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Ids of each text. A piece never crosses the end of a span, so spans are encoded alone."""
@@ -90,7 +94,7 @@ class ByteBpe:
             names += firsts
         if not names:
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        each = [self._ids(n) for n in names]
+        each = self._ids(names)
         lengths = np.fromiter(map(len, each), np.int64, len(each)) // 4
         ids = gather(np.frombuffer(b"".join(each), np.int32), lengths, codes)
         ends = np.concatenate(([0], np.cumsum(lengths[codes])))[starts]
@@ -144,9 +148,11 @@ def encode(docs: DataFrame, content: str, pattern: str = PATTERN) -> DataFrame:
 
 def _alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of rows that hold runs of white space, and slices of rows that don't."""
-    loose = pc.fill_null(pc.match_substring_regex(batch["text"], f"[{SPACE}][{SPACE}]"), False)
-    for chosen in (loose, pc.invert(loose)):
-        yield from slices(batch.filter(chosen))
+    for part in slices(batch):
+        loose = pc.fill_null(pc.match_substring_regex(part["text"], f"[{SPACE}][{SPACE}]"), False)
+        for chosen in (loose, pc.invert(loose)):
+            if pc.any(chosen).as_py():
+                yield part.filter(chosen)
 
 
 def decode(encoded: DataFrame, content: str) -> DataFrame:

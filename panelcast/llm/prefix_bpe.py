@@ -7,12 +7,13 @@ stores a last token per prefix, and from that table:
 
 * the encoding of any prefix is read by walking back,
 * appending text continues the pass and leaves what is stored as it is,
-* an edit keeps everything before it.
+* an edit keeps everything before it,
+* texts that begin alike share the table of their beginning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 KEPT_PAIRS = 300_000
 
@@ -81,6 +82,22 @@ class Vocabulary:
         """The tokens of ``text``; an unknown symbol stands for itself."""
         return self.walk(text, self.extend(text, [text[:0]]), len(text))
 
+    def encode_sorted(self, texts: Iterable) -> Iterator[list]:
+        """The tokens of each text. A text keeps the part of the table that it shares with the text before, so sorted texts cost least."""
+        last, before = [], None
+        for text in texts:
+            if before is None:
+                last.append(text[:0])
+            else:
+                shared = 0
+                for a, b in zip(before, text):
+                    if a != b:
+                        break
+                    shared += 1
+                del last[shared + 1 :]
+            before = text
+            yield self.walk(text, self.extend(text, last), len(text))
+
     @staticmethod
     def walk(text, last: list, end: int) -> list:
         out = []

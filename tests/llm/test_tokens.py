@@ -115,3 +115,17 @@ def test_no_frequent_pair_is_left():
     last[999::1000] = True
     symbols, ends, first, rules = token_files.compress(ids, last)
     assert len(symbols) == 20 and ends.all() and len(rules) == 999
+
+
+def test_texts_that_begin_alike_share_their_prefix_table(ranks):
+    class Counted(Vocabulary):
+        passed = 0
+
+        def extend(self, text, last):
+            self.passed += len(text) + 1 - len(last)
+            return super().extend(text, last)
+
+    vocabulary = Counted(byte_bpe.read_ranks(ranks))
+    words = [b"", b" think", b" thinking", b" thinkers", b" thinkers", b" thin", b"zebra", b""]
+    assert list(vocabulary.encode_sorted(words)) == [vocabulary.merge(w) for w in words]
+    assert vocabulary.passed == len(b" thinking" + b"ers" + b"zebra")
