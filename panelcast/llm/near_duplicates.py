@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import linked_within_groups, whole_groups
 from panelcast.llm.storage import stored
-from panelcast.llm.words import distinct_windows, mix, roots, slices, words_of
+from panelcast.llm.words import SMALL_SLICE, distinct_windows, mix, roots, slices, words_of
 
 BANDS, ROWS = 40, 5
 SAMPLES = BANDS * ROWS
@@ -76,7 +76,7 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SMALL_SLICE):
                 values, starts = distinct_windows(words_of(part["text"], lower=True), shingle_words)
                 n = np.diff(starts)
                 full = np.flatnonzero(n)

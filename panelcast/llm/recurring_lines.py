@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import linked_within_groups, whole_groups
 from panelcast.llm.near_duplicates import near_duplicates
 from panelcast.llm.storage import stored
-from panelcast.llm.words import mix, slices, sums, words_of
+from panelcast.llm.words import SMALL_SLICE, mix, slices, sums, words_of
 
 DEPTH, FIELDS = 3, 16
 BLOCK_LINES = 10_000
@@ -43,7 +43,7 @@ VARIABLE = r"[0-9]|@|://|^www\."
 def _lines(long_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SMALL_SLICE):
                 lists = pc.split_pattern(pc.fill_null(part["text"].cast(pa.large_string()), ""), "\n")
                 starts = lists.offsets.to_numpy()
                 words = words_of(lists.flatten())

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 4 << 20
+#: For passes that hold many numbers for each word.
+SMALL_SLICE = 1 << 20
 
 
 @dataclass

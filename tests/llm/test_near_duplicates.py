@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelcast.llm import near_duplicates
+from panelcast.llm import near_duplicates, recurring_lines
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import minhash, odd_sketches, sketch_limit
 
@@ -94,3 +95,10 @@ def test_sketches_tell_similar_sets_apart():
 def test_components(spark, links, expected):
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     assert {r.node: r.component for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("passed", [near_duplicates._signatures(5), recurring_lines._lines(8)])
+def test_a_pass_over_words_takes_a_megabyte_of_text_at_a_time(passed):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(30)), "text": [f"{k} some words again " * 5000 for k in range(30)]})
+    parts = [set(part["doc_id"].to_pylist()) for part in passed(iter([batch]))]
+    assert set().union(*parts) == set(range(30)) and max(map(len, parts)) * len(batch["text"][0].as_py()) <= 2**20
