@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from panelcast.llm.prefix_bpe import Vocabulary
+from panelcast.llm.storage import in_small_batches
 from panelcast.llm.words import gather, slices
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -143,7 +144,7 @@ def encode(docs: DataFrame, content: str, pattern: str = PATTERN) -> DataFrame:
         for batch in batches:
             yield from _encoded(batch, tokenizer)
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return in_small_batches(docs).selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
 def _alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from panelcast.llm.storage import in_small_batches
 from panelcast.llm.words import mix, slices, words_of
 
 BUCKETS = 1 << 18
@@ -145,4 +146,4 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
                 score = sigmoid(margins(sent.value, *features(part["text"])))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, "toxicity"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return in_small_batches(docs).mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))

@@ -8,6 +8,7 @@ import pytest
 from panelcast.llm import near_duplicates, recurring_lines
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import minhash, odd_sketches, sketch_limit
+from panelcast.llm.storage import stored
 
 
 def shingles(text, size):
@@ -102,3 +103,13 @@ def test_a_pass_over_words_takes_a_megabyte_of_text_at_a_time(passed):
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(30)), "text": [f"{k} some words again " * 5000 for k in range(30)]})
     parts = [set(part["doc_id"].to_pylist()) for part in passed(iter([batch]))]
     assert set().union(*parts) == set(range(30)) and max(map(len, parts)) * len(batch["text"][0].as_py()) <= 2**20
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('some text ', 500) text")
+    found = [r["size"] for r in stored(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) >= 15_000_000 and max(found) < 4_100_000
