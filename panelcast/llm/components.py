@@ -60,7 +60,8 @@ def linked_within_groups(members: DataFrame, group: str, member: str, compare: C
     the rest then meets every other block. Every pair of members is compared or
     already connected, and no task holds more than two blocks.
     """
-    members = members.withColumn("blocks", F.greatest(F.lit(1), F.ceil("blocks")).cast("int"))
+    # Read up to four times below, so it is worked out once.
+    members = stored(members.withColumn("blocks", F.greatest(F.lit(1), F.ceil("blocks")).cast("int")), "members")
     large = members.where("blocks > 1")
     smallest = F.array(*(F.min_by(member, F.xxhash64(F.col(member), F.lit(k))) for k in range(ANCHORS)))
     anchors = stored(large.groupBy(group).agg(smallest.alias("anchors")), "anchors")

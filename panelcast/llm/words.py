@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,12 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every task."""
-        digest = xxhash.xxh3_64_intdigest
-        return np.fromiter((digest(w, seed) for w in self.vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(self.vocabulary))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(self.vocabulary.cast(pa.binary())), repeat(seed)), np.uint64, len(self.vocabulary))
+
+
+def as_list(strings: pa.Array) -> list:
+    """The strings as Python objects, made all at once; ``to_pylist`` makes a scalar for each first, which takes many times as long."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

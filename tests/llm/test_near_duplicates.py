@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm import near_duplicates, recurring_lines
-from panelcast.llm.components import connected_components
+from panelcast.llm.components import connected_components, linked_within_groups
 from panelcast.llm.near_duplicates import minhash, odd_sketches, sketch_limit
 from panelcast.llm.storage import stored
 
@@ -105,6 +105,24 @@ def test_a_pass_over_words_takes_a_megabyte_of_text_at_a_time(passed):
     assert set().union(*parts) == set(range(30)) and max(map(len, parts)) * len(batch["text"][0].as_py()) <= 2**20
 
 
+def test_members_of_groups_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def chained(batches):
+        for batch in batches:
+            ids = batch["id"]
+            yield pa.RecordBatch.from_arrays([ids.slice(1), ids.slice(0, max(len(ids) - 1, 0))], ["a", "b"])
+
+    members = spark.range(100).selectExpr("1L g", "id", "3 blocks").mapInArrow(counted, "g bigint, id bigint, blocks int")
+    assert {r.component for r in linked_within_groups(members, "g", "id", chained).collect()} == {0}
+    assert seen.value == 100
+
+
 def test_whole_texts_reach_python_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
