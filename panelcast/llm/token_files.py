@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.words import gather, slices, sums, words_of
+from panelcast.llm.words import as_list, gather, slices, sums, words_of
 
 SHARD_IDS = 1_000_000
 KEPT_WORDS = 1_000_000
@@ -86,7 +86,7 @@ class WordTokenizer:
         if self.cuts_stops:
             texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,])(\s|$)", r"\1 \2\3")
         words = words_of(texts, lower=self.folds_case and not special)
-        names = words.vocabulary.to_pylist()
+        names = as_list(words.vocabulary)
         if not len(words.codes):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         if len(self.known) > KEPT_WORDS:
@@ -196,6 +196,17 @@ class Shard:
             self._known[symbol] = found
         return found
 
+    def all_ids(self) -> np.ndarray:
+        """Ids of the whole shard; each rule is expanded once."""
+        rules = [self.expand(self.first + k) for k in range(len(self.rules))]
+        values = np.concatenate((np.arange(self.first, dtype=np.uint32), np.frombuffer(b"".join(rules), np.uint32)))
+        lengths = np.concatenate((np.ones(self.first, np.int64), np.fromiter(map(len, rules), np.int64, len(rules)) // 4))
+        return gather(values, lengths, self.symbols)
+
+    def counts(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each document has, given its number of symbols."""
+        return np.diff(np.concatenate(([0], self.ends))[np.cumsum(symbols)], prepend=0)
+
     def ids(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the shard; only the symbols that hold them are expanded."""
         a, b = np.searchsorted(self.ends, [start, max(start, stop - 1)], "right")
@@ -263,11 +274,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row["first_rule"], row["rules"], row["rule_lengths"], row["symbols"])
-                stops = np.cumsum(row["doc_symbols"]).tolist()
-                symbols = shard.symbols.tolist()
-                ids = [b"".join(map(shard.expand, symbols[a:b])) for a, b in zip([0, *stops], stops)]
-                counts = np.array([len(i) // 4 for i in ids])
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + np.cumsum(counts) - counts), pa.array(counts), pa.array(ids, pa.binary())]
+                ids, counts = shard.all_ids(), shard.counts(np.array(row["doc_symbols"]))
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends[:-1]), pa.array(counts), texts.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     return shards.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -109,6 +109,16 @@ def test_grammar_reads_any_range():
         assert np.array_equal(shard.ids(start, stop), ids[start:stop])
 
 
+def test_a_shard_is_read_whole():
+    ids = np.tile(np.array([7, 7, 7, 1, 2, 3, 9], np.uint32), 300)
+    last = np.zeros(len(ids), bool)
+    last[[6, 7, 1000, len(ids) - 1]] = True
+    symbols, ends, first, rules = token_files.compress(ids, last.copy())
+    shard = token_files.Shard(first, rules.tobytes(), token_files.rule_lengths(first, rules).tobytes(), symbols.tobytes())
+    assert np.array_equal(shard.all_ids(), ids)
+    assert shard.counts(np.diff(np.flatnonzero(ends) + 1, prepend=0)).tolist() == [7, 1, 993, len(ids) - 1001]
+
+
 def test_no_frequent_pair_is_left():
     ids = np.tile(np.arange(1000, dtype=np.uint32), 20)
     last = np.zeros(len(ids), bool)
